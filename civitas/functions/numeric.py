@@ -11,12 +11,14 @@ def ratio(numerator: Column, denominator: Column, result_type: str,
     """``factor × numerator / denominator`` rounded half up to the type's scale.
 
     Null when an operand is null, the divisor is zero or the rounded value
-    does not fit ``result_type`` (a ``decimal(p,s)``).  Inputs are exact
-    decimals, so rounding is decimal rounding, not binary.
+    does not fit ``result_type`` (a ``decimal(p,s)``).  The arithmetic is
+    exact decimal arithmetic: the numerator is widened to ``decimal(20,4)``
+    (money, counts and areas fit without loss), so Spark keeps at least 13
+    fractional digits in the quotient before the final half-up rounding.
     """
     scale = int(result_type.split(",")[1].rstrip(") "))
-    num = numerator.cast("decimal(28,6)")
+    num = numerator.cast("decimal(20,4)")
     if factor is not None:
-        num = num * F.lit(factor)
-    quotient = F.try_divide(num, denominator.cast("decimal(28,6)"))
+        num = num * F.lit(factor).cast("decimal(5,0)")
+    quotient = F.try_divide(num, denominator)
     return F.round(quotient, scale).try_cast(result_type)
