@@ -211,7 +211,7 @@ WHERE cpf_hash NOT IN (SELECT cpf_hash FROM r WHERE ano_eleicao <= 2020)
 
 PARTY_SWITCHING_SQL = f"""
 WITH r AS (SELECT * FROM ({RECORDS_SQL}) WHERE cpf_hash IS NOT NULL),
-y AS (SELECT cpf_hash, ano_eleicao, arg_min(upper(trim(sigla_partido)), sq_candidato) AS partido
+y AS (SELECT cpf_hash, ano_eleicao, arg_min_null(upper(trim(sigla_partido)), sq_candidato) AS partido
       FROM r GROUP BY cpf_hash, ano_eleicao),
 s AS (SELECT *, lag(ano_eleicao) OVER w AS ano_anterior, lag(partido) OVER w AS partido_anterior
       FROM y WINDOW w AS (PARTITION BY cpf_hash ORDER BY ano_eleicao))
