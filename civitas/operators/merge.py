@@ -49,3 +49,44 @@ def merge_counts(merged: DataFrame) -> dict[str, int]:
     counts = {"insert": 0, "update": 0, "keep": 0}
     counts.update({r["acao"]: r["count"] for r in rows})
     return counts
+
+
+def assign_surrogate_ids(spark, keys: DataFrame, key: str, previous: DataFrame | None = None,
+                         id_col: str = "id") -> DataFrame:
+    """Stable 64-bit ids for the distinct values of ``key``.
+
+    Keys already in ``previous`` (columns ``key``, ``id_col``) keep their id;
+    new keys get ``max(previous id) + their rank among the new keys``, so
+    ids are positive, unique, the same on every rerun and larger than all
+    earlier ids.  The rank is computed without a single-partition window:
+    new keys are range-partitioned and sorted, the sorted data is
+    checkpointed (so both uses see the same partitions), per-partition
+    counts give each partition its offset, and a row's rank is its offset
+    plus its position inside the partition.
+    """
+    from civitas.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    if previous is not None:
+        prev = previous.select(key, id_col)
+        new = distinct.join(prev.select(key), key, "left_anti")
+        base = prev.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("b"))
+    else:
+        prev = None
+        new = distinct
+        base = spark.range(1).select(F.lit(0).cast("bigint").alias("b"))
+    ordered = (new.orderBy(key)
+               .withColumn("__p", F.spark_partition_id())
+               .withColumn("__m", F.monotonically_increasing_id())
+               .checkpoint())
+    firsts = ordered.groupBy("__p").agg(F.min("__m").alias("__m0"), F.count(F.lit(1)).alias("__n"))
+    # Offsets over the (few) partitions: one row per partition.
+    from pyspark.sql import Window
+    w = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0))).crossJoin(
+        F.broadcast(base))
+    numbered = ordered.join(F.broadcast(offsets), "__p").select(
+        key, (F.col("b") + F.col("__off") + (F.col("__m") - F.col("__m0")) + 1).cast("bigint")
+        .alias(id_col))
+    return numbered if prev is None else prev.unionByName(numbered)

@@ -187,3 +187,46 @@ FROM cur
 WHERE codigo_ibge IN (SELECT codigo_ibge FROM municipios)
 GROUP BY codigo_ibge, ano_loa
 """
+
+# ----------------------------------------------------------- refresh marts
+
+
+def default_marts_root(spark: SparkSession, tables_dir: str) -> str:
+    """Marts of one landing folder live under the shared checkpoint folder."""
+    import hashlib
+
+    from civitas.session import checkpoint_dir
+
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/civitas/marts/{digest}"
+
+
+def refresh_marts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Recompute both marts into a new snapshot and publish them together.
+
+    Readers keep the previous snapshot until both marts are written; a
+    failure in either publishes neither.  Returns the published row count of
+    each mart, read back from the written snapshot.
+    """
+    from civitas.warehouse.snapshots import new_run_id, publish, write_snapshot
+
+    root = root or default_marts_root(spark, tables_dir)
+    run_id = new_run_id()
+    paths = {
+        "municipality_profile": write_snapshot(
+            municipality_profile(spark, tables_dir), root, "municipality_profile", run_id),
+        "amendments_by_municipality": write_snapshot(
+            amendments_by_municipality(spark, tables_dir), root, "amendments_by_municipality",
+            run_id, partition_by=["ano_loa"]),
+    }
+    publish(spark, root, paths, run_id)
+    counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("linhas"))
+              .select(F.lit(name).alias("mart"), "linhas") for name, p in paths.items()]
+    return counts[0].unionByName(counts[1])
+
+
+REFRESH_MARTS_SQL = f"""
+SELECT 'municipality_profile' AS mart, count(*) AS linhas FROM ({MUNICIPALITY_PROFILE_SQL})
+UNION ALL
+SELECT 'amendments_by_municipality', count(*) FROM ({AMENDMENTS_BY_MUNICIPALITY_SQL})
+"""
