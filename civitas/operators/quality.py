@@ -58,9 +58,7 @@ def not_null_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for all rules of a table, unpivoted to one row per rule."""
     aggs = [F.count_if(F.col(r.column).isNull() & (F.expr(r.where) if r.where else F.lit(True)))
             .alias(f"c{i}") for i, r in enumerate(rules)]
-    wide = df.agg(*aggs)
-    parts = [_tag(wide.select(F.col(f"c{i}").alias("falhas")), r) for i, r in enumerate(rules)]
-    return reduce(DataFrame.unionByName, parts)
+    return _unpivot(df.agg(*aggs), rules)
 
 
 def unique_failures(df: DataFrame, rule: Rule) -> DataFrame:
@@ -102,9 +100,7 @@ def accepted_range_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     table in one aggregation."""
     aggs = [F.count_if(_outside(F.col(r.column), r) & (F.expr(r.where) if r.where else F.lit(True)))
             .alias(f"c{i}") for i, r in enumerate(rules)]
-    wide = df.agg(*aggs)
-    parts = [_tag(wide.select(F.col(f"c{i}").alias("falhas")), r) for i, r in enumerate(rules)]
-    return reduce(DataFrame.unionByName, parts)
+    return _unpivot(df.agg(*aggs), rules)
 
 
 def with_status(results: DataFrame) -> DataFrame:
@@ -113,27 +109,58 @@ def with_status(results: DataFrame) -> DataFrame:
         "status", F.when(F.col("falhas") == 0, F.lit("pass")).otherwise(F.col("severidade")))
 
 
+def _row_check(rule: Rule) -> Column | None:
+    """Aggregate counting a rule's failures, for rules decided row by row."""
+    scope = F.expr(rule.where) if rule.where else F.lit(True)
+    c = F.col(rule.column)
+    if rule.test == "not_null":
+        return F.count_if(c.isNull() & scope)
+    if rule.test == "accepted_range":
+        return F.count_if(_outside(c, rule) & scope)
+    if rule.test == "accepted_values":
+        bad = c.isNotNull() & ~c.isin(list(rule.values)) & scope
+        return F.count_distinct(F.when(bad, c))
+    return None
+
+
+def table_checks(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """All row-decided rules of one table in a single scan and aggregation,
+    unpivoted to one result row per rule."""
+    wide = df.agg(*[_row_check(r).alias(f"c{i}") for i, r in enumerate(rules)])
+    return _unpivot(wide, rules)
+
+
+def _unpivot(wide: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per rule from the single-row aggregate (no per-rule branches,
+    so the aggregate is computed once)."""
+    rows = F.array(*[F.struct(F.lit(r.table).alias("tabela"), F.lit(r.column).alias("coluna"),
+                              F.lit(r.test).alias("teste"), F.lit(r.severity).alias("severidade"),
+                              F.col(f"c{i}").cast("bigint").alias("falhas"))
+                     for i, r in enumerate(rules)])
+    return wide.select(F.inline(rows))
+
+
 def run_rules(spark: SparkSession, tables: dict[str, DataFrame], rules: Sequence[Rule],
               parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Evaluate ``rules`` over ``tables``; one result row per rule.
 
-    ``parents`` maps a ``referencia`` such as ``seed.codigo_uf`` to a
-    DataFrame holding that column, for parents that are not in ``tables``.
+    Rules decided row by row (not null, ranges, accepted values) share one
+    aggregation per table; uniqueness and relationships need their own
+    grouping.  ``parents`` maps a ``referencia`` such as ``seed.codigo_uf``
+    to a DataFrame holding that column, for parents that are not in
+    ``tables``.
     """
     parents = parents or {}
     parts: list[DataFrame] = []
-    by_table: dict[tuple[str, str], list[Rule]] = {}
+    by_table: dict[str, list[Rule]] = {}
     for r in rules:
-        if r.test in ("not_null", "accepted_range"):
-            by_table.setdefault((r.test, r.table), []).append(r)
-    for (test, table), group in by_table.items():
-        fn = not_null_failures if test == "not_null" else accepted_range_failures
-        parts.append(fn(tables[table], group))
+        if r.test in ("not_null", "accepted_range", "accepted_values"):
+            by_table.setdefault(r.table, []).append(r)
+    for table, group in by_table.items():
+        parts.append(table_checks(tables[table], group))
     for r in rules:
         if r.test == "unique":
             parts.append(unique_failures(tables[r.table], r))
-        elif r.test == "accepted_values":
-            parts.append(accepted_values_failures(tables[r.table], r))
         elif r.test == "relationships":
             ptable, pcol = r.parent.split(".")
             parent = parents.get(r.parent)

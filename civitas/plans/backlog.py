@@ -44,22 +44,30 @@ def _audit_or_none(spark: SparkSession, root: str) -> DataFrame | None:
 
 def load_amendment_backlog(spark: SparkSession, landing_dir: str, root: str,
                            municipios: DataFrame, max_files: int | None = None,
-                           files_per_merge: int | None = None) -> int:
+                           files_per_merge: int | None = None,
+                           landed: DataFrame | None = None) -> int:
     """Load the due files of ``landing_dir`` (Parquet extracts) into
-    ``<root>``; returns the number of files loaded by this run."""
-    landed = fingerprint_files(spark, landing_dir)
+    ``<root>``; returns the number of files loaded by this run.
+
+    ``landed`` may pass an already computed :func:`fingerprint_files` of the
+    folder.  The folder is listed once; each merge reads only its files,
+    selected by the ``_metadata.file_path`` column.
+    """
+    landed = landed if landed is not None else fingerprint_files(spark, landing_dir)
     due = due_files(landed, _audit_or_none(spark, root)).orderBy("caminho")
     # The list of due files is metadata: one small row per file.
     files = [(r.caminho, r.sha256) for r in due.select("caminho", "sha256").collect()]
     if max_files is not None:
         files = files[:max_files]
     step = files_per_merge or max(len(files), 1)
-    base = landing_dir.rstrip("/")
+    extracts = (spark.read.schema(RAW_SCHEMAS["emendas"]).option("recursiveFileLookup", "true")
+                .parquet(landing_dir)
+                .withColumn("__file", relative_path("_metadata.file_path", landing_dir)))
     for i in range(0, len(files), step):
         chunk = files[i:i + step]
         started = time.time()
-        rows = (spark.read.schema(RAW_SCHEMAS["emendas"])
-                .parquet(*[f"{base}/{path}" for path, _ in chunk]))
+        tagged = extracts.where(F.col("__file").isin([path for path, _ in chunk]))
+        rows = tagged.drop("__file")
         previous = read_published(spark, root, LINES)
         merged = current_amendment_lines(rows if previous is None else previous.unionByName(rows))
         run_id = new_run_id()
@@ -68,8 +76,7 @@ def load_amendment_backlog(spark: SparkSession, landing_dir: str, root: str,
         paths = {LINES: lines_path, FACT: write_snapshot(accepted, root, FACT, run_id),
                  f"{FACT}_rejeitados": write_snapshot(rejected, root, f"{FACT}_rejeitados", run_id)}
         publish(spark, root, paths, run_id)
-        counts = {r["f"]: r["count"] for r in rows.groupBy(
-            relative_path("_metadata.file_path", landing_dir).alias("f")).count().collect()}
+        counts = {r["__file"]: r["count"] for r in tagged.groupBy("__file").count().collect()}
         now = int(time.time() * 1_000_000)
         seconds = int(round(time.time() - started))
         audit_rows = []
