@@ -19,6 +19,6 @@ def ratio(numerator: Column, denominator: Column, result_type: str,
     scale = int(result_type.split(",")[1].rstrip(") "))
     num = numerator.cast("decimal(20,4)")
     if factor is not None:
-        num = num * F.lit(factor).cast("decimal(5,0)")
+        num = num * F.lit(factor).cast(f"decimal({len(str(abs(factor)))},0)")
     quotient = F.try_divide(num, denominator)
     return F.round(quotient, scale).try_cast(result_type)

@@ -136,6 +136,28 @@ def stalled_works(spark: SparkSession, tables_dir: str) -> DataFrame:
         dias.alias("dias_atraso"), "valor_total")
 
 
+def incidence_rates(events: DataFrame, population: DataFrame, areas: DataFrame) -> DataFrame:
+    """Homicides per 100,000 inhabitants, infant deaths per 1,000 live births
+    and the protected share of the area, per municipality and year.
+
+    ``events`` holds ``codigo_ibge``, ``ano`` and the counts ``homicidios``,
+    ``obitos_infantis``, ``nascidos_vivos`` and ``area_protegida_km2``;
+    ``population`` holds ``codigo_ibge``, ``ano``, ``populacao_total``;
+    ``areas`` holds ``codigo_ibge``, ``area_km2``.  Bases are joined on the
+    keys; a missing or zero base gives a null rate.
+    """
+    j = (events.join(population, ["codigo_ibge", "ano"], "left")
+         .join(areas.select("codigo_ibge", "area_km2"), "codigo_ibge", "left"))
+    return j.select(
+        "codigo_ibge", "ano",
+        ratio(F.col("homicidios"), F.col("populacao_total"), "decimal(8,2)", 100_000).alias(
+            "taxa_homicidios_100k"),
+        ratio(F.col("obitos_infantis"), F.col("nascidos_vivos"), "decimal(8,2)", 1000).alias(
+            "mortalidade_infantil"),
+        ratio(F.col("area_protegida_km2"), F.col("area_km2"), "decimal(5,2)", 100).alias(
+            "pct_area_protegida"))
+
+
 # ------------------------------------------------------------ reference SQL
 
 def _annual_sql() -> str:

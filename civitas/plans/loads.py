@@ -466,3 +466,23 @@ SELECT m.codigo_ibge, coalesce(fa.financas, []) AS financas, coalesce(ga.gestao,
 FROM municipios m LEFT JOIN fa ON fa.codigo_ibge = m.codigo_ibge
 LEFT JOIN ga ON ga.codigo_ibge = m.codigo_ibge
 """
+
+
+# ------------------------------------------------------ declared-type checks
+
+def conform_types_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current finance rows checked against the declared finance-fact schema.
+
+    Every column is cast to its declared type (a value that does not fit is
+    a reason, never an error), then NOT NULL, the (municipality, year) key
+    and the municipality reference are enforced.  One row per current
+    finance row with its reasons and whether it is accepted.
+    """
+    from civitas.warehouse.conform import conform_types, enforce_constraints
+
+    t = Tables(spark, tables_dir)
+    batch = conform_types(current_finances(t.financas), "fato_financas")
+    dims = {"dim_municipio": t.municipios.select("codigo_ibge")}
+    checked = enforce_constraints(batch, "fato_financas", dims)
+    return checked.select("codigo_ibge", "ano", "capag", "motivos",
+                          (F.size("motivos") == 0).alias("aceito"))

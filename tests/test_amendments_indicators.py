@@ -55,3 +55,19 @@ def test_annualize_example(spark):
         df, ["codigo_ibge", "ano", "fonte_dado"], "mes", ["admissoes"], [],
         {"admissoes": "bigint"}).collect()}
     assert out == {"A": (0, 35), "B": (2, 30)}
+
+
+def test_incidence_rates(spark):
+    from decimal import Decimal
+    ev = spark.createDataFrame([("A", 2023, 5, 3, 200, Decimal("10.000")),
+                                ("B", 2023, 1, 1, 0, None)],
+                               "codigo_ibge string, ano smallint, homicidios int, obitos_infantis int, "
+                               "nascidos_vivos int, area_protegida_km2 decimal(10,3)")
+    pop = spark.createDataFrame([("A", 2023, 50000), ("B", 2023, 0)],
+                                "codigo_ibge string, ano smallint, populacao_total int")
+    area = spark.createDataFrame([("A", Decimal("40.000"))], "codigo_ibge string, area_km2 decimal(12,3)")
+    out = {r.codigo_ibge: r for r in indicators.incidence_rates(ev, pop, area).collect()}
+    assert out["A"].taxa_homicidios_100k == Decimal("10.00")
+    assert out["A"].mortalidade_infantil == Decimal("15.00")
+    assert out["A"].pct_area_protegida == Decimal("25.00")
+    assert out["B"].taxa_homicidios_100k is None and out["B"].mortalidade_infantil is None
