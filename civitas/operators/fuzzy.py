@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.text import jaccard, trigrams
+from civitas.session import checkpoint_dir
 
 _EPS = 1e-9
 
@@ -40,19 +41,24 @@ def _prefix_tokens(df: DataFrame, id_col: str, blocks: Sequence[str], grams: str
 
 def trigram_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
                  left_text: str, right_text: str, blocks: Sequence[str],
-                 threshold: float, score_col: str = "similaridade") -> DataFrame:
+                 threshold: float, score_col: str = "similaridade",
+                 left_extra: Sequence[str] = (), right_extra: Sequence[str] = ()) -> DataFrame:
     """All (left, right) pairs of the same block whose trigram similarity is at
     least ``threshold``; equals scoring every pair of the block.
 
     ``left_id`` and ``right_id`` must identify rows of their side.  Returns
-    ``left_id``, ``right_id``, the block columns and ``score_col``.
+    ``left_id``, ``right_id``, the block columns, the ``*_extra`` columns of
+    each side and ``score_col``.  Each side's trigram sets are computed once
+    and checkpointed to the shared checkpoint folder, because the frequency
+    count, the prefixes and the verification all read them.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
-    lg = left.select(left_id, *blocks, trigrams(F.col(left_text)).alias("__lg"))
-    lg = lg.withColumn("__ls", F.size("__lg"))
-    rg = right.select(right_id, *blocks, trigrams(F.col(right_text)).alias("__rg"))
-    rg = rg.withColumn("__rs", F.size("__rg"))
+    checkpoint_dir(left.sparkSession)
+    lg = (left.select(left_id, *blocks, *left_extra, trigrams(F.col(left_text)).alias("__lg"))
+          .withColumn("__ls", F.size("__lg")).checkpoint())
+    rg = (right.select(right_id, *blocks, *right_extra, trigrams(F.col(right_text)).alias("__rg"))
+          .withColumn("__rs", F.size("__rg")).checkpoint())
     freq = (lg.select(F.explode("__lg").alias("__tri"))
             .unionByName(rg.select(F.explode("__rg").alias("__tri")))
             .groupBy("__tri").agg(F.count(F.lit(1)).alias("__freq")))
@@ -63,4 +69,5 @@ def trigram_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
               .where((F.lit(threshold) * F.col("__ls") <= F.col("__rs") + _EPS)
                      & (F.lit(threshold) * F.col("__rs") <= F.col("__ls") + _EPS))
               .withColumn(score_col, jaccard(F.col("__lg"), F.col("__rg"))))
-    return scored.where(F.col(score_col) >= threshold).select(left_id, right_id, *blocks, score_col)
+    return scored.where(F.col(score_col) >= threshold).select(
+        left_id, right_id, *blocks, *left_extra, *right_extra, score_col)

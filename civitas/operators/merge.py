@@ -17,8 +17,14 @@ _T, _B = "__in_target", "__in_batch"
 
 
 def merge_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                 values: Sequence[str]) -> DataFrame:
-    """Merge ``batch`` into ``target`` on ``keys`` (null keys match null keys).
+                 values: Sequence[str], null_safe: bool = True) -> DataFrame:
+    """Merge ``batch`` into ``target`` on ``keys``.
+
+    With ``null_safe`` (the default) null keys match null keys.  For keys
+    that are never null, ``null_safe=False`` gives the same result with a
+    plain equi-join, which reuses the hash partitioning both sides already
+    have on the key (for instance from a latest-row window) instead of
+    shuffling them again.
 
     Returns one row per key present in either side with ``acao`` set to
     ``insert`` (batch only), ``update`` (both; even when nothing changed) or
@@ -31,7 +37,8 @@ def merge_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                      *[F.col(v).alias(f"__b_{v}") for v in values]).withColumn(_B, F.lit(True))
     cond = None
     for k in keys:
-        c = F.col(f"__t_{k}").eqNullSafe(F.col(f"__b_{k}"))
+        left, right = F.col(f"__t_{k}"), F.col(f"__b_{k}")
+        c = left.eqNullSafe(right) if null_safe else left == right
         cond = c if cond is None else cond & c
     j = t.join(b, cond, "full_outer")
     in_t, in_b = F.col(_T).isNotNull(), F.col(_B).isNotNull()

@@ -164,8 +164,10 @@ def upsert(spark: SparkSession, tables_dir: str, cutoff: str = UPSERT_CUTOFF) ->
     cut = F.lit(cutoff).cast("timestamp_ntz")
     target = current_amendment_lines(e.where(F.col("data_carga") < cut))
     batch = current_amendment_lines(e.where(F.col("data_carga") >= cut))
+    # The line key columns are required in every extract, so a plain
+    # equi-join is exact and keeps the windows' partitioning.
     merged = merge_by_key(target, batch, AMENDMENT_LINE_KEY,
-                          ["valor_pago", "situacao", "data_carga"])
+                          ["valor_pago", "situacao", "data_carga"], null_safe=False)
     return merged.select(*AMENDMENT_LINE_KEY, "acao", "valor_pago", "situacao", "data_carga")
 
 

@@ -92,10 +92,9 @@ def fuzzy_name_join(spark: SparkSession, tables_dir: str, threshold: float = 0.5
     right = t.municipios.select("codigo_ibge", F.col("nome").alias("nome_municipio"), "sigla_uf",
                                 fold_clean(F.col("nome")).alias("__nome"))
     pairs = trigram_join(left, right, "__lid", "codigo_ibge", "nome_origem", "__nome",
-                         ["sigla_uf"], threshold)
-    return (pairs.join(left, ["__lid", "sigla_uf"], "inner")
-            .join(right.select("codigo_ibge", "nome_municipio"), "codigo_ibge", "inner")
-            .select("nome_origem", "sigla_uf", "codigo_ibge", "nome_municipio", "similaridade"))
+                         ["sigla_uf"], threshold, left_extra=["nome_origem"],
+                         right_extra=["nome_municipio"])
+    return pairs.select("nome_origem", "sigla_uf", "codigo_ibge", "nome_municipio", "similaridade")
 
 
 def municipality_code(spark: SparkSession, tables_dir: str) -> DataFrame:
