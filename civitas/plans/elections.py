@@ -16,6 +16,7 @@ from civitas.functions.text import upper_trim
 from civitas.operators.latest import latest_rows
 from civitas.plans.sql_helpers import sql_ratio
 from civitas.plans.current import VOTE_KEY, current_votes, preferred_candidacies
+from civitas.session import checkpoint_dir
 from civitas.sources.raw import Tables
 from civitas.sources.seeds import offices_df
 
@@ -66,8 +67,14 @@ def shares_from_totals(totals: DataFrame) -> DataFrame:
 
 
 def vote_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each candidacy's fraction (0 to 1) of its office's votes."""
-    return shares_from_totals(vote_totals(spark, tables_dir))
+    """Each candidacy's fraction (0 to 1) of its office's votes.
+
+    The totals are read twice (group sums and the join back), so they are
+    checkpointed once to the shared folder instead of deduplicating and
+    shuffling the raw votes twice.
+    """
+    checkpoint_dir(spark)
+    return shares_from_totals(vote_totals(spark, tables_dir).checkpoint())
 
 
 def election_winners(spark: SparkSession, tables_dir: str) -> DataFrame:

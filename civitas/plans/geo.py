@@ -42,24 +42,25 @@ def bbox_filter(spark: SparkSession, tables_dir: str, lon_min: float = -73.0,
 
 
 def locate_points(points: DataFrame, boundaries: DataFrame, point_id: str,
-                  cell: float = CELL_DEGREES) -> DataFrame:
+                  cell: float = CELL_DEGREES, carry: tuple[str, ...] = ()) -> DataFrame:
     """Containing boundary of every point, the smallest code if several.
 
-    ``points`` has ``point_id``, ``lon``, ``lat``; ``boundaries`` has
-    ``codigo_ibge`` and ``geom``.  Boundaries are replicated to the grid
-    cells their box overlaps and equi-joined with the point's cell, so each
-    point is tested only against nearby boundaries, never the whole table;
-    a cell crowded with points is split by adaptive skew-join handling.
-    Returns ``point_id`` and ``codigo_ibge_localizado`` (null if none).
+    ``points`` has ``point_id``, ``lon``, ``lat`` (and the ``carry``
+    columns); ``boundaries`` has ``codigo_ibge`` and ``geom``.  Boundaries
+    are replicated to the grid cells their box overlaps and the points are
+    left-joined to them on the point's cell, so each point is tested only
+    against nearby boundaries and the points are read once.  A cell crowded
+    with points is split by adaptive skew-join handling.  Returns
+    ``point_id``, the ``carry`` columns and ``codigo_ibge_localizado`` (null
+    if no boundary contains the point).
     """
     b = boundaries.where(F.col("geom").isNotNull()).select(
-        "codigo_ibge", "geom", bounding_box("geom").alias("__box"))
-    cells = b.select("codigo_ibge", "geom", F.explode(cells_of_box("__box", cell)).alias("__cell"))
-    p = points.select(point_id, "lon", "lat", cell_of_point("lon", "lat", cell).alias("__cell"))
-    hits = (p.join(cells, "__cell", "inner")
-            .where(contains_point("geom", "lon", "lat"))
-            .groupBy(point_id).agg(F.min("codigo_ibge").alias("codigo_ibge_localizado")))
-    return points.select(point_id).join(hits, point_id, "left")
+        F.col("codigo_ibge").alias("__code"), "geom", bounding_box("geom").alias("__box"))
+    cells = b.select("__code", "geom", F.explode(cells_of_box("__box", cell)).alias("__cell"))
+    p = points.select(point_id, *carry, "lon", "lat", cell_of_point("lon", "lat", cell).alias("__cell"))
+    inside = F.when(contains_point("geom", "lon", "lat"), F.col("__code"))
+    return (p.join(cells, "__cell", "left")
+            .groupBy(point_id, *carry).agg(F.min(inside).alias("codigo_ibge_localizado")))
 
 
 def geocoded_works(obras: DataFrame) -> DataFrame:
@@ -74,9 +75,9 @@ def point_in_polygon(spark: SparkSession, tables_dir: str, cell: float = CELL_DE
     """Municipality whose boundary contains each geocoded work, checked against
     the declared municipality."""
     t = Tables(spark, tables_dir)
-    pts = geocoded_works(t.obras)
-    located = locate_points(pts, t.municipios.select("codigo_ibge", "geom"), "id_obra_externo", cell)
-    return pts.select("id_obra_externo", "codigo_ibge").join(located, "id_obra_externo", "left").select(
+    located = locate_points(geocoded_works(t.obras), t.municipios.select("codigo_ibge", "geom"),
+                            "id_obra_externo", cell, carry=("codigo_ibge",))
+    return located.select(
         "id_obra_externo", "codigo_ibge", "codigo_ibge_localizado",
         F.coalesce(F.col("codigo_ibge_localizado") == F.col("codigo_ibge"), F.lit(False)).alias(
             "coincide"))
