@@ -13,6 +13,7 @@ from civitas.functions.ids import digits_only, region_of_state
 from civitas.functions.numeric import ratio
 from civitas.operators.latest import latest_rows, top_n_rows
 from civitas.operators.merge import merge_by_key
+from civitas.operators.ranking import dense_group_rank
 from civitas.plans.current import (AMENDMENT_LINE_KEY, current_amendment_lines, current_demography,
                                    current_works)
 from civitas.plans.marts import (AMENDMENTS_BY_MUNICIPALITY_SQL, CURRENT_LINES_SQL,
@@ -55,13 +56,12 @@ def amendment_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank of every municipality within its budget year by total paid.
 
     Ties share a rank and leave gaps; null totals rank after all others.  The
-    window holds one year of the summary (one row per municipality), not raw
-    amendment lines.
+    rank is exact but computed without gathering a whole year in one task
+    (see :mod:`civitas.operators.ranking`).
     """
-    s = _summary(spark, tables_dir)
-    w = Window.partitionBy("ano_loa").orderBy(F.col("total_pago").desc_nulls_last())
-    return s.select("ano_loa", "codigo_ibge", "total_pago",
-                    F.rank().over(w).cast("int").alias("posicao"))
+    s = _summary(spark, tables_dir).select("ano_loa", "codigo_ibge", "total_pago")
+    return dense_group_rank(s, "ano_loa", "total_pago", "posicao").select(
+        "ano_loa", "codigo_ibge", "total_pago", "posicao")
 
 
 def cumulative_total(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,3 +71,18 @@ def test_incidence_rates(spark):
     assert out["A"].mortalidade_infantil == Decimal("15.00")
     assert out["A"].pct_area_protegida == Decimal("25.00")
     assert out["B"].taxa_homicidios_100k is None and out["B"].mortalidade_infantil is None
+
+
+def test_group_rank_equals_window_rank(spark):
+    from pyspark.sql import functions as F
+    import random
+    from pyspark.sql import Window
+    from civitas.operators.ranking import dense_group_rank
+    rnd = random.Random(3)
+    rows = [(g, (rnd.choice([None, 0, 5]) if rnd.random() < 0.3 else rnd.randint(-50, 500)))
+            for g in ("a", "b", "c") for _ in range(400)] + [("d", None), ("e", 7)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = dense_group_rank(df, "g", "v", "r", buckets=8)
+    want = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())))
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    assert want.select(*got.columns).exceptAll(got).count() == 0
