@@ -56,9 +56,7 @@ def _tag(counts: DataFrame, rule: Rule) -> DataFrame:
 def not_null_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows with a null in each rule's column: one scan and one aggregation
     for all rules of a table, unpivoted to one row per rule."""
-    aggs = [F.count_if(F.col(r.column).isNull() & (F.expr(r.where) if r.where else F.lit(True)))
-            .alias(f"c{i}") for i, r in enumerate(rules)]
-    return _unpivot(df.agg(*aggs), rules)
+    return table_checks(df, rules)
 
 
 def unique_failures(df: DataFrame, rule: Rule) -> DataFrame:
@@ -98,9 +96,7 @@ def _outside(c: Column, rule: Rule) -> Column:
 def accepted_range_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows whose non-null value lies outside inclusive bounds; all rules of a
     table in one aggregation."""
-    aggs = [F.count_if(_outside(F.col(r.column), r) & (F.expr(r.where) if r.where else F.lit(True)))
-            .alias(f"c{i}") for i, r in enumerate(rules)]
-    return _unpivot(df.agg(*aggs), rules)
+    return table_checks(df, rules)
 
 
 def with_status(results: DataFrame) -> DataFrame:
@@ -109,35 +105,87 @@ def with_status(results: DataFrame) -> DataFrame:
         "status", F.when(F.col("falhas") == 0, F.lit("pass")).otherwise(F.col("severidade")))
 
 
-def _row_check(rule: Rule) -> Column | None:
-    """Aggregate counting a rule's failures, for rules decided row by row."""
-    scope = F.expr(rule.where) if rule.where else F.lit(True)
-    c = F.col(rule.column)
+def _literal(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(v)
+
+
+def _row_check_sql(rule: Rule) -> str:
+    """SQL aggregate counting a rule's failures, for rules decided row by row."""
+    c = f"`{rule.column}`"
+    scope = f" AND ({rule.where})" if rule.where else ""
     if rule.test == "not_null":
-        return F.count_if(c.isNull() & scope)
+        return f"count_if({c} IS NULL{scope})"
     if rule.test == "accepted_range":
-        return F.count_if(_outside(c, rule) & scope)
+        bounds = []
+        if rule.min_value is not None:
+            bounds.append(f"{c} < {_literal(rule.min_value)}")
+        if rule.max_value is not None:
+            bounds.append(f"{c} > {_literal(rule.max_value)}")
+        outside = " OR ".join(bounds) or "false"
+        return f"count_if({c} IS NOT NULL AND ({outside}){scope})"
     if rule.test == "accepted_values":
-        bad = c.isNotNull() & ~c.isin(list(rule.values)) & scope
-        return F.count_distinct(F.when(bad, c))
-    return None
+        values = ", ".join(_literal(v) for v in rule.values)
+        return f"count(DISTINCT CASE WHEN {c} IS NOT NULL AND {c} NOT IN ({values}){scope} THEN {c} END)"
+    raise ValueError(rule.test)
 
 
 def table_checks(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """All row-decided rules of one table in a single scan and aggregation,
-    unpivoted to one result row per rule."""
-    wide = df.agg(*[_row_check(r).alias(f"c{i}") for i, r in enumerate(rules)])
+    unpivoted to one result row per rule.  Expressions are written as SQL
+    text so that a large suite is planned with few calls."""
+    wide = df.agg(*[F.expr(_row_check_sql(r)).alias(f"c{i}") for i, r in enumerate(rules)])
     return _unpivot(wide, rules)
 
 
 def _unpivot(wide: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule from the single-row aggregate (no per-rule branches,
     so the aggregate is computed once)."""
-    rows = F.array(*[F.struct(F.lit(r.table).alias("tabela"), F.lit(r.column).alias("coluna"),
-                              F.lit(r.test).alias("teste"), F.lit(r.severity).alias("severidade"),
-                              F.col(f"c{i}").cast("bigint").alias("falhas"))
-                     for i, r in enumerate(rules)])
-    return wide.select(F.inline(rows))
+    rows = ", ".join(f"{_literal(r.table)}, {_literal(r.column)}, {_literal(r.test)}, "
+                     f"{_literal(r.severity)}, CAST(c{i} AS BIGINT)" for i, r in enumerate(rules))
+    return wide.selectExpr(
+        f"stack({len(rules)}, {rows}) AS (tabela, coluna, teste, severidade, falhas)")
+
+
+def _rules_frame(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    rows = [(i, r.table, r.column, r.test, r.severity, r.parent) for i, r in enumerate(rules)]
+    return spark.createDataFrame(
+        rows, "__rule int, tabela string, coluna string, teste string, severidade string, "
+              "referencia string")
+
+
+def _tagged_values(tables: dict[str, DataFrame], rules: Sequence[tuple[int, Rule]]) -> DataFrame:
+    """(rule, value as text, rows) for the non-null values of each rule's
+    column, pre-aggregated per table before any shuffle-heavy step."""
+    parts = []
+    for i, r in rules:
+        c = F.col(r.column)
+        parts.append(_scoped(tables[r.table], r).where(c.isNotNull())
+                     .groupBy(c.cast("string").alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+                     .withColumn("__rule", F.lit(i)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def unique_failures_all(tables: dict[str, DataFrame], rules: Sequence[tuple[int, Rule]]
+                        ) -> DataFrame:
+    """Per rule, distinct non-null values occurring in more than one row; all
+    rules in one aggregation (values compared as text, which is exact for
+    the integer and text identifiers these rules apply to)."""
+    values = _tagged_values(tables, rules)
+    return (values.where(F.col("__n") > 1).groupBy("__rule")
+            .agg(F.count(F.lit(1)).alias("falhas")))
+
+
+def relationship_failures_all(tables: dict[str, DataFrame], rules: Sequence[tuple[int, Rule]],
+                              parent: DataFrame, parent_column: str) -> DataFrame:
+    """Per rule, child rows whose non-null value has no parent row; all rules
+    sharing one parent use one anti-join against its distinct keys."""
+    values = _tagged_values(tables, rules)
+    keys = parent.select(F.col(parent_column).cast("string").alias("__v")).where(
+        F.col("__v").isNotNull()).distinct()
+    return (values.join(keys, "__v", "left_anti").groupBy("__rule")
+            .agg(F.sum("__n").alias("falhas")))
 
 
 def run_rules(spark: SparkSession, tables: dict[str, DataFrame], rules: Sequence[Rule],
@@ -145,34 +193,47 @@ def run_rules(spark: SparkSession, tables: dict[str, DataFrame], rules: Sequence
     """Evaluate ``rules`` over ``tables``; one result row per rule.
 
     Rules decided row by row (not null, ranges, accepted values) share one
-    aggregation per table; uniqueness and relationships need their own
-    grouping.  ``parents`` maps a ``referencia`` such as ``seed.codigo_uf``
-    to a DataFrame holding that column, for parents that are not in
-    ``tables``.
+    aggregation per table; all uniqueness rules share one aggregation; all
+    relationship rules with the same parent share one anti-join.  ``parents``
+    maps a ``referencia`` such as ``seed.codigo_uf`` to a DataFrame holding
+    that column, for parents that are not in ``tables``.
     """
     parents = parents or {}
+    result_cols = ["tabela", "coluna", "teste", "severidade", "falhas", "referencia"]
     parts: list[DataFrame] = []
     by_table: dict[str, list[Rule]] = {}
     for r in rules:
         if r.test in ("not_null", "accepted_range", "accepted_values"):
             by_table.setdefault(r.table, []).append(r)
     for table, group in by_table.items():
-        parts.append(table_checks(tables[table], group))
-    for r in rules:
-        if r.test == "unique":
-            parts.append(unique_failures(tables[r.table], r))
-        elif r.test == "relationships":
-            ptable, pcol = r.parent.split(".")
-            parent = parents.get(r.parent)
-            if parent is None:
-                parent = tables[ptable]
-            parts.append(relationship_failures(tables[r.table], r, parent, pcol)
-                         .withColumn("referencia", F.lit(r.parent)))
-    out = [p if "referencia" in p.columns else p.withColumn("referencia", F.lit(None).cast("string"))
-           for p in parts]
-    if not out:
+        parts.append(table_checks(tables[table], group)
+                     .withColumn("referencia", F.lit(None).cast("string")))
+    indexed = list(enumerate(rules))
+    counted: list[DataFrame] = []
+    unique = [(i, r) for i, r in indexed if r.test == "unique"]
+    if unique:
+        counted.append(unique_failures_all(tables, unique))
+    by_parent: dict[str, list[tuple[int, Rule]]] = {}
+    for i, r in indexed:
+        if r.test == "relationships":
+            by_parent.setdefault(r.parent, []).append((i, r))
+    for ref, group in by_parent.items():
+        ptable, pcol = ref.split(".")
+        parent = parents.get(ref)
+        if parent is None:
+            parent = tables[ptable]
+        counted.append(relationship_failures_all(tables, group, parent, pcol))
+    if counted:
+        keyed = [i for i, r in indexed if r.test in ("unique", "relationships")]
+        frame = _rules_frame(spark, rules).where(F.col("__rule").isin(keyed))
+        counts = reduce(DataFrame.unionByName, counted)
+        parts.append(frame.join(counts, "__rule", "left").select(
+            "tabela", "coluna", "teste", "severidade",
+            F.coalesce(F.col("falhas"), F.lit(0)).cast("bigint").alias("falhas"),
+            F.when(F.col("teste") == "relationships", F.col("referencia")).alias("referencia")))
+    if not parts:
         return spark.createDataFrame([], RESULT_SCHEMA + ", referencia string")
-    return reduce(DataFrame.unionByName, out)
+    return reduce(DataFrame.unionByName, [p.select(*result_cols) for p in parts])
 
 
 def constraint_reasons(checks: Sequence[tuple[str, Column]]) -> Column:

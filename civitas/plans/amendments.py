@@ -289,3 +289,26 @@ SELECT codigo_ibge, ano_loa, total_pago, populacao_total AS populacao, ano_refer
        {sql_ratio('total_pago', 'populacao_total', 'decimal(15,2)')} AS pago_per_capita
 FROM j WHERE k = 1
 """
+
+
+def run_upsert_amendments(spark: SparkSession, tables_dir: str, root: str,
+                          cutoff: str = UPSERT_CUTOFF, run_ts: str | None = None):
+    """Load the extracts before ``cutoff`` as the amendment state, then merge
+    the extracts from ``cutoff`` on into it by key.
+
+    Returns the two :class:`~civitas.warehouse.loader.LoadResult` objects;
+    the second reports the inserted and updated keys of the merge.  Written
+    rows carry ``created_at`` (kept from the first load of the key) and
+    ``updated_at`` (the run time of the load that last wrote them).
+    """
+    from civitas.warehouse.loader import run_load
+
+    e = Tables(spark, tables_dir).emendas
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    ts = F.lit(run_ts).cast("timestamp_ntz") if run_ts else None
+    results = []
+    for part in (e.where(F.col("data_carga") < cut), e.where(F.col("data_carga") >= cut)):
+        results.append(run_load(spark, root=root, table="emendas_estado", source="P04", raw=part,
+                                accepted=current_amendment_lines(part), rejected=None,
+                                keys=AMENDMENT_LINE_KEY, run_ts=ts, stamp=True))
+    return tuple(results)

@@ -249,3 +249,13 @@ tagged AS (
   FROM cur)
 SELECT codigo_ibge, ano, motivos, len(motivos) = 0 AS aceito FROM tagged
 """
+
+
+def run_enforced_finance_load(spark: SparkSession, tables_dir: str, root: str,
+                              quarantine: bool = False):
+    """Finance load under the declared constraints: by default any rejected
+    row fails the load and nothing is published; with ``quarantine`` the
+    rejects are written with their reasons and the audit row is Parcial."""
+    from civitas.plans.loads import run_load_finances
+
+    return run_load_finances(spark, tables_dir, root, quarantine=quarantine)

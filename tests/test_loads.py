@@ -107,3 +107,22 @@ def test_refresh_marts_publishes_both(spark, sf, scratch):
     assert set(paths) == {"municipality_profile", "amendments_by_municipality"}
     marts.refresh_marts(spark, sf, root)
     assert published_paths(spark, root) != paths
+
+
+def test_upsert_job_counts_and_stamps(spark, sf, scratch):
+    from civitas.plans.amendments import run_upsert_amendments, upsert
+    root = f"{scratch}/wh"
+    first, second = run_upsert_amendments(spark, sf, root, run_ts="2025-03-01 00:00:00")
+    acts = {r.acao: r["count"] for r in upsert(spark, sf).groupBy("acao").count().collect()}
+    assert second.inserted == acts.get("insert", 0) and second.updated == acts.get("update", 0)
+    state = read_published(spark, root, "emendas_estado")
+    assert state.count() == sum(acts.values())
+    assert state.where("created_at > updated_at").count() == 0
+
+
+def test_enforced_finance_load_fails_by_default(spark, sf, scratch):
+    from civitas.operators.quality import QualityError
+    from civitas.plans.quality import run_enforced_finance_load
+    with pytest.raises(QualityError):
+        run_enforced_finance_load(spark, sf, f"{scratch}/wh")
+    assert run_enforced_finance_load(spark, sf, f"{scratch}/wh", quarantine=True).status == "Parcial"
