@@ -65,12 +65,21 @@ def build_alignment(emendas: DataFrame, candidaturas: DataFrame, filiacoes: Data
     # At most one spell is in force on a date; keep one row per line anyway.
     with_spell = latest_rows(with_spell, AMENDMENT_LINE_KEY, [F.col("inicio").desc_nulls_last()])
 
-    cands = candidaturas.select("titulo_eleitor", "ano_eleicao", "sq_candidato",
-                                  upper_trim(F.col("sigla_partido")).alias("__cand_party"))
-    by_year = with_spell.join(cands, "titulo_eleitor", "left").where(
-        F.col("ano_eleicao").isNull() | (F.col("ano_eleicao") <= F.col("ano_loa")))
-    best = latest_rows(by_year, AMENDMENT_LINE_KEY, [F.col("ano_eleicao").desc_nulls_last(),
-                                                     F.col("sq_candidato").desc_nulls_last()])
+    # One party per person and election year (the highest candidacy id).
+    # Each line then meets at most one row per election year of its author
+    # (a small, bounded fan-out that adaptive execution can split when an
+    # author has very many lines), and the latest year up to the budget year
+    # wins.
+    cands = latest_rows(candidaturas.select(
+        "titulo_eleitor", "ano_eleicao", "sq_candidato",
+        upper_trim(F.col("sigla_partido")).alias("__cand_party")),
+        ["titulo_eleitor", "ano_eleicao"], [F.col("sq_candidato").desc()]).drop("sq_candidato")
+    usable = F.coalesce(F.col("ano_eleicao") <= F.col("ano_loa"), F.lit(False))
+    by_year = (with_spell.join(cands, "titulo_eleitor", "left")
+               .withColumn("__cand_party", F.when(usable, F.col("__cand_party")))
+               .withColumn("__usable", usable))
+    best = latest_rows(by_year, AMENDMENT_LINE_KEY, [F.col("__usable").desc(),
+                                                     F.col("ano_eleicao").desc_nulls_last()])
     party = F.coalesce(F.col("__spell_party"), F.col("__cand_party"))
     resolved = best.withColumn("partido", party).where(F.col("partido").isNotNull())
 

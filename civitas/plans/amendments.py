@@ -173,29 +173,48 @@ def upsert(spark: SparkSession, tables_dir: str, cutoff: str = UPSERT_CUTOFF) ->
 
 # ------------------------------------------------------------- per capita
 
+def latest_as_of(facts: DataFrame, key: str, fact_year: str, history: DataFrame,
+                 history_year: str, values: list[str]) -> DataFrame:
+    """As-of join: attach to each fact row the ``values`` of the ``history``
+    row of the same ``key`` with the highest ``history_year`` not after
+    ``fact_year`` (null when none).
+
+    ``history`` must hold at most one row per (key, year).  Both sides are
+    stacked into one timeline per key and the latest history row is carried
+    forward with ``last(..., ignorenulls)`` over a window ordered by year, so
+    no pairs are formed; a key's window holds its own rows only.
+    """
+    carried = F.struct(F.col(history_year).alias("__year"), *[F.col(v) for v in values])
+    h = history.select(F.col(key), F.col(history_year).alias("__t"), F.lit(0).alias("__kind"),
+                       carried.alias("__hist"))
+    f = facts.select("*", F.col(fact_year).alias("__t"), F.lit(1).alias("__kind"),
+                     F.lit(None).cast(h.schema["__hist"].dataType).alias("__hist"))
+    timeline = f.unionByName(h, allowMissingColumns=True)
+    w = (Window.partitionBy(key).orderBy("__t", "__kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = (timeline.withColumn("__hist", F.last("__hist", ignorenulls=True).over(w))
+           .where(F.col("__kind") == 1))
+    return out.select(*facts.columns, *[F.col(f"__hist.{v}").alias(v) for v in values],
+                      F.col("__hist.__year").alias(f"__{history_year}"))
+
+
 def amendments_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid value per inhabitant with the latest population known for the
-    budget year (an as-of join: latest census year not after the budget year).
-
-    The as-of join pairs a municipality's summary rows with its population
-    rows only, so its size is bounded by years per municipality.
-    """
+    budget year: the population row of the latest year not after the budget
+    year (ties by later load, then source), found by an as-of join."""
     t = Tables(spark, tables_dir)
     summary = build_amendments_by_municipality(t.emendas, t.municipios).select(
         "codigo_ibge", "ano_loa", "total_pago")
     pop = current_demography(t.demografia.select(
         "codigo_ibge", "ano_referencia", "fonte_dado", "populacao_total", "data_carga")).where(
-        F.col("populacao_total").isNotNull()).select(
-        F.col("codigo_ibge").alias("__ibge"), "ano_referencia", "fonte_dado", "populacao_total",
-        "data_carga")
-    cond = (summary["codigo_ibge"] == pop["__ibge"]) & (pop["ano_referencia"] <= summary["ano_loa"])
-    joined = summary.join(pop, cond, "left")
-    best = latest_rows(joined, ["codigo_ibge", "ano_loa"], [
-        F.col("ano_referencia").desc_nulls_last(), F.col("data_carga").desc_nulls_last(),
-        F.col("fonte_dado").asc_nulls_last()])
-    return best.select(
+        F.col("populacao_total").isNotNull())
+    per_year = latest_rows(pop, ["codigo_ibge", "ano_referencia"], [
+        F.col("data_carga").desc(), F.col("fonte_dado").asc_nulls_last()])
+    joined = latest_as_of(summary, "codigo_ibge", "ano_loa", per_year, "ano_referencia",
+                          ["populacao_total"])
+    return joined.select(
         "codigo_ibge", "ano_loa", "total_pago", F.col("populacao_total").alias("populacao"),
-        F.col("ano_referencia").alias("ano_populacao"),
+        F.col("__ano_referencia").alias("ano_populacao"),
         ratio(F.col("total_pago"), F.col("populacao_total"), "decimal(15,2)").alias(
             "pago_per_capita"))
 

@@ -32,6 +32,10 @@ def test_alignment_by_membership_and_candidacy(spark):
              sigla_partido="xyz", fonte="E01", data_carga=ts),
         dict(sq_candidato=2, ano_eleicao=2022, titulo_eleitor="T2", nome_completo="Bruno Souza",
              sigla_partido=" abc ", fonte="E01", data_carga=ts),
+        dict(sq_candidato=3, ano_eleicao=2026, titulo_eleitor="T2", nome_completo="Bruno Souza",
+             sigla_partido="XYZ", fonte="E01", data_carga=ts),
+        dict(sq_candidato=4, ano_eleicao=2026, titulo_eleitor="T1", nome_completo="Ana Silva",
+             sigla_partido="XYZ", fonte="E01", data_carga=ts),
     ])
     fil = _df(spark, "filiacoes", [
         dict(titulo_eleitor="T1", sigla_partido="ABC", data_filiacao=dt.date(2010, 1, 1),
