@@ -78,11 +78,12 @@ def assign_surrogate_ids(spark, keys: DataFrame, key: str, previous: DataFrame |
     if previous is not None:
         prev = previous.select(key, id_col)
         new = distinct.join(prev.select(key), key, "left_anti")
-        base = prev.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("b"))
+        # One scalar: the largest id handed out so far.
+        base = prev.agg(F.max(id_col)).first()[0] or 0
     else:
         prev = None
         new = distinct
-        base = spark.range(1).select(F.lit(0).cast("bigint").alias("b"))
+        base = 0
     ordered = (new.orderBy(key)
                .withColumn("__p", F.spark_partition_id())
                .withColumn("__m", F.monotonically_increasing_id())
@@ -91,9 +92,8 @@ def assign_surrogate_ids(spark, keys: DataFrame, key: str, previous: DataFrame |
     # Offsets over the (few) partitions: one row per partition.
     from pyspark.sql import Window
     w = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = firsts.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0))).crossJoin(
-        F.broadcast(base))
+    offsets = firsts.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0)))
     numbered = ordered.join(F.broadcast(offsets), "__p").select(
-        key, (F.col("b") + F.col("__off") + (F.col("__m") - F.col("__m0")) + 1).cast("bigint")
+        key, (F.lit(base) + F.col("__off") + (F.col("__m") - F.col("__m0")) + 1).cast("bigint")
         .alias(id_col))
     return numbered if prev is None else prev.unionByName(numbered)

@@ -45,3 +45,18 @@ def test_out_of_order_files_late_rows_and_restart(spark, odd, scratch):
     got_totals = stream.totals().select(*want_totals.columns)
     assert got_totals.exceptAll(want_totals).count() == 0
     assert want_totals.exceptAll(got_totals).count() == 0
+
+
+def test_replayed_micro_batch_is_applied_once(spark, odd, scratch):
+    emendas = Tables(spark, odd).emendas
+    munis = Tables(spark, odd).municipios
+    stream = AmendmentStream(spark, f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt", munis)
+    first, second = emendas.randomSplit([0.5, 0.5], seed=11)
+    stream.apply_batch(first, 0)
+    stream.apply_batch(second, 1)
+    before = stream.totals().collect()
+    # A replay of batch 1 (as after a failure before its commit) changes nothing.
+    stream.apply_batch(second, 1)
+    assert sorted(stream.totals().collect()) == sorted(before)
+    want = summarize_amendments(current_amendment_lines(emendas), munis)
+    assert stream.totals().select(*want.columns).exceptAll(want).count() == 0
