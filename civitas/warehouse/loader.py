@@ -70,11 +70,12 @@ def run_load(spark: SparkSession, *, root: str, table: str, source: str, raw: Da
              accepted: DataFrame, rejected: DataFrame | None, keys: Sequence[str],
              run_ts: Column | None = None, stamp: bool = False,
              partition_by: list[str] | None = None, replace_partitions: str | None = None,
-             fail_on_reject: bool = False) -> LoadResult:
+             fail_on_reject: bool = False, sort_by: list[str] | None = None) -> LoadResult:
     """Run one load into ``<root>/<table>`` and append its audit row.
 
     ``rejected`` rows (with a ``motivos`` column) go to the quarantine table
-    ``<table>_rejeitados``.  With ``replace_partitions`` (a column), every
+    ``<table>_rejeitados``.  Facts are sorted by municipality code inside
+    their files unless ``sort_by`` says otherwise.  With ``replace_partitions`` (a column), every
     value of that column present in ``accepted`` is replaced whole; otherwise
     rows merge by ``keys``.  With ``fail_on_reject``, any reject fails the
     run, writes nothing and leaves the previous snapshot current.
@@ -106,7 +107,10 @@ def run_load(spark: SparkSession, *, root: str, table: str, source: str, raw: Da
         obs = Observation(f"merge_{run_id}")
         counted = merged.observe(obs, F.count_if(F.col("__acao") == "insert").alias("ins"),
                                  F.count_if(F.col("__acao") == "update").alias("upd"))
-        paths[table] = write_snapshot(counted.drop("__acao"), root, table, run_id, partition_by)
+        if sort_by is None and "codigo_ibge" in accepted.columns:
+            sort_by = ["codigo_ibge"]
+        paths[table] = write_snapshot(counted.drop("__acao"), root, table, run_id, partition_by,
+                                      sort_by)
         stats = obs.get
         publish(spark, root, paths, run_id)
         status = PARTIAL if n_rejected else SUCCESS

@@ -31,9 +31,17 @@ def snapshot_path(root: str, table: str, run_id: str) -> str:
 
 
 def write_snapshot(df: DataFrame, root: str, table: str, run_id: str,
-                   partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new, not yet published, snapshot of ``table``."""
+                   partition_by: list[str] | None = None,
+                   sort_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new, not yet published, snapshot of ``table``.
+
+    ``partition_by`` folders the data (for partition pruning, such as by
+    year); ``sort_by`` sorts rows inside each file so that Parquet min/max
+    statistics let scans skip row groups (such as by municipality code).
+    """
     path = snapshot_path(root, table, run_id)
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
