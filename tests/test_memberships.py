@@ -84,3 +84,19 @@ def test_person_resolution_matches_union_find(spark, request, folder):
     for v in want.values():
         sizes[v] = sizes.get(v, 0) + 1
     assert got == {n: (p, sizes[p]) for n, p in want.items()}
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    # A chain of 300 nodes: n000 - k000 - n001 - k001 - ... in shuffled id order.
+    import random
+    names = [f"n{i:03d}" for i in range(300)]
+    random.Random(5).shuffle(names)
+    links = []
+    for i in range(299):
+        links += [(names[i], f"k{i}"), (names[i + 1], f"k{i}")]
+    rounds = []
+    got = {r.node: r.label for r in connected_components(
+        spark, spark.createDataFrame([(n,) for n in names], "node string"),
+        spark.createDataFrame(links, "node string, key string"), rounds_used=rounds).collect()}
+    assert set(got.values()) == {min(names)}
+    assert rounds[0] <= 20
