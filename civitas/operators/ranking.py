@@ -29,7 +29,11 @@ from pyspark.sql import functions as F
 def dense_group_rank(df: DataFrame, group: str, value: str, rank_col: str,
                      buckets: int = 1024) -> DataFrame:
     """Add ``rank_col``: 1 + number of rows of the same ``group`` whose
-    ``value`` is strictly larger; null values rank last, together."""
+    ``value`` is strictly larger; null values rank last, together.
+
+    ``df`` is read twice (distinct values, and the final join); pass a
+    materialized DataFrame when it is expensive to compute.
+    """
     distinct = (df.where(F.col(value).isNotNull()).groupBy(group, value)
                 .agg(F.count(F.lit(1)).alias("__n")))
     fractions = [i / buckets for i in range(1, buckets)]

@@ -32,8 +32,9 @@ from civitas.sources.raw import Tables
 
 def _unique_people_by_name(candidaturas: DataFrame) -> DataFrame:
     c = candidaturas.select("titulo_eleitor", "nome_completo", "nome_urna")
-    names = (c.select(fold_clean(F.col("nome_completo")).alias("__nome"), "titulo_eleitor")
-             .unionByName(c.select(fold_clean(F.col("nome_urna")).alias("__nome"), "titulo_eleitor"))
+    names = (c.select(F.explode(F.array(fold_clean(F.col("nome_completo")),
+                                        fold_clean(F.col("nome_urna")))).alias("__nome"),
+                      "titulo_eleitor")
              .where(F.col("__nome").isNotNull() & F.col("titulo_eleitor").isNotNull()))
     return (names.groupBy("__nome").agg(F.count_distinct("titulo_eleitor").alias("__n"),
                                         F.min("titulo_eleitor").alias("titulo_eleitor"))

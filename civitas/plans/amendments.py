@@ -19,6 +19,7 @@ from civitas.plans.current import (AMENDMENT_LINE_KEY, current_amendment_lines,
 from civitas.plans.marts import (AMENDMENTS_BY_MUNICIPALITY_SQL, CURRENT_LINES_SQL,
                                  build_amendments_by_municipality)
 from civitas.plans.sql_helpers import sql_ratio
+from civitas.session import checkpoint_dir
 from civitas.sources.raw import Tables
 
 
@@ -59,7 +60,10 @@ def amendment_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     rank is exact but computed without gathering a whole year in one task
     (see :mod:`civitas.operators.ranking`).
     """
-    s = _summary(spark, tables_dir).select("ano_loa", "codigo_ibge", "total_pago")
+    # The summary is read by several steps of the rank; it is small (one row
+    # per municipality and year), so it is checkpointed once.
+    checkpoint_dir(spark)
+    s = _summary(spark, tables_dir).select("ano_loa", "codigo_ibge", "total_pago").checkpoint()
     return dense_group_rank(s, "ano_loa", "total_pago", "posicao").select(
         "ano_loa", "codigo_ibge", "total_pago", "posicao")
 

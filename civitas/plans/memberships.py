@@ -11,6 +11,7 @@ from civitas.functions.ids import hash_person_id
 from civitas.functions.text import upper_trim
 from civitas.operators.graph import connected_components
 from civitas.operators.latest import latest_rows
+from civitas.session import work_dir
 from civitas.sources.raw import Tables
 
 ACTIVE = ["REGULAR", "SUB JUDICE"]
@@ -82,8 +83,13 @@ def person_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
                               hash_person_id(F.col("cpf")).alias("key"))
     f = t.filiacoes.select(F.trim("titulo_eleitor").alias("node"))
     nonempty = F.col("node").isNotNull() & (F.col("node") != "")
-    nodes = c.select("node").unionByName(f).where(nonempty).distinct()
-    links = c.where(nonempty & F.col("key").isNotNull())
+    # Links and nodes are read by every step; they are written once to the
+    # shared folder (one scan and one hashing of the candidacies).
+    run = work_dir(spark, "person_entity_resolution")
+    c.where(nonempty).write.parquet(f"{run}/links")
+    c = spark.read.parquet(f"{run}/links")
+    nodes = c.select("node").unionByName(f.where(nonempty)).distinct()
+    links = c.where(F.col("key").isNotNull())
     labels = connected_components(spark, nodes, links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("componente_tamanho"))
     return labels.join(sizes, "label").select(

@@ -74,20 +74,14 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = candidacy_records(Tables(spark, tables_dir).candidaturas.select(
         "sq_candidato", "fonte", "data_carga", "cpf", "ano_eleicao"))
     r = r.where(F.col("cpf_hash").isNotNull())
-    target = r.where(F.col("ano_eleicao") <= 2020).select("cpf_hash")
-    batch = r.where(F.col("ano_eleicao") >= 2022)
-    return add_if_absent(batch, target, "cpf_hash",
-                         [F.col("ano_eleicao").asc(), F.col("sq_candidato").asc()]).select(
-        "cpf_hash", "sq_candidato", "ano_eleicao")
-
-
-def add_if_absent(batch: DataFrame, target_keys: DataFrame, key: str, order) -> DataFrame:
-    """Rows of ``batch`` to insert: the first row per key in ``order`` whose
-    key the target does not hold yet (an insert that ignores conflicts)."""
-    from civitas.operators.latest import latest_rows
-
-    first = latest_rows(batch, [key], order)
-    return first.join(target_keys.select(key).distinct(), key, "left_anti")
+    # One grouped pass: whether the dimension holds the hash already, and the
+    # first batch record (smallest (year, candidacy)) otherwise.
+    first_new = F.min(F.when(F.col("ano_eleicao") >= 2022,
+                             F.struct("ano_eleicao", "sq_candidato")))
+    g = r.groupBy("cpf_hash").agg(F.count_if(F.col("ano_eleicao") <= 2020).alias("__held"),
+                                  first_new.alias("__first"))
+    return g.where((F.col("__held") == 0) & F.col("__first").isNotNull()).select(
+        "cpf_hash", "__first.sq_candidato", "__first.ano_eleicao")
 
 
 def _records_by_year(spark: SparkSession, tables_dir: str, value_cols: list[str]) -> DataFrame:
@@ -158,8 +152,9 @@ def author_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = current_amendment_lines(t.emendas.select(
         "numero_emenda", "localidade_gasto", "data_carga", "nome_autor"))
     c = t.candidaturas.select("titulo_eleitor", "nome_completo", "nome_urna")
-    names = (c.select(fold_clean(F.col("nome_completo")).alias("__nome"), "titulo_eleitor")
-             .unionByName(c.select(fold_clean(F.col("nome_urna")).alias("__nome"), "titulo_eleitor"))
+    names = (c.select(F.explode(F.array(fold_clean(F.col("nome_completo")),
+                                        fold_clean(F.col("nome_urna")))).alias("__nome"),
+                      "titulo_eleitor")
              .where(F.col("__nome").isNotNull() & F.col("titulo_eleitor").isNotNull())
              .groupBy("__nome").agg(F.count_distinct("titulo_eleitor").alias("__n"),
                                     F.min("titulo_eleitor").alias("__titulo")))
