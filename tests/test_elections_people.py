@@ -55,3 +55,25 @@ def test_hash_ignores_punctuation_and_leading_zeros(spark):
     assert len(set(hashes[:4])) == 1 and hashes[4] is None and hashes[5] is None
     import hashlib
     assert hashes[0] == hashlib.sha256(b"01234567890").hexdigest()
+
+
+def test_validity_is_half_open(spark, scratch):
+    import datetime as dt
+
+    from civitas.sources.raw import RAW_SCHEMAS
+    # Invented party versions and one candidacy for the test.
+    parties = [(1, "ABC", "Old", 10, None, "Ativo", dt.date(2020, 1, 1), dt.date(2022, 10, 1)),
+               (2, " abc", "New", 10, None, "Ativo", dt.date(2022, 10, 1), None),
+               (3, "XYZ", "Other", 11, None, "Ativo", dt.date(1900, 1, 1), None)]
+    spark.createDataFrame(parties, RAW_SCHEMAS["partidos"]).write.parquet(f"{scratch}/partidos.parquet")
+    cols = spark.createDataFrame([], RAW_SCHEMAS["candidaturas"]).columns
+    rows = []
+    for sq, year, party in [(1, 2022, "abc "), (2, 2020, "ABC"), (3, 2018, "ABC"), (4, 2022, "NONE")]:
+        r = dict(sq_candidato=sq, ano_eleicao=year, sigla_partido=party, fonte="E01",
+                 data_carga=dt.datetime(2023, 1, 1))
+        rows.append(tuple(r.get(c) for c in cols))
+    spark.createDataFrame(rows, RAW_SCHEMAS["candidaturas"]).write.parquet(
+        f"{scratch}/candidaturas.parquet")
+    out = {r.sq_candidato: r.id_partido for r in people.validity_join(spark, scratch).collect()}
+    # Probe 2022-10-01: the first version ends that day (exclusive), the second starts it.
+    assert out == {1: 2, 2: 1, 3: None, 4: None}
