@@ -127,3 +127,14 @@ SELECT titulo_eleitor, p AS sigla_partido, data_filiacao, max(data_desfiliacao)
 FROM (SELECT *, max(data_extracao) OVER (PARTITION BY titulo_eleitor, p, data_filiacao) AS mx FROM f)
 GROUP BY titulo_eleitor, p, data_filiacao
 """
+
+
+def run_load_party_memberships(spark: SparkSession, tables_dir: str, root: str):
+    """Write the membership history (merged by voter, party and joining date)
+    and append a load-audit row."""
+    from civitas.warehouse.loader import run_load
+
+    t = Tables(spark, tables_dir)
+    return run_load(spark, root=root, table="hist_filiacao_partidaria", source="E01",
+                    raw=t.filiacoes, accepted=membership_history(t.filiacoes), rejected=None,
+                    keys=["titulo_eleitor", "sigla_partido", "data_filiacao"])

@@ -249,3 +249,26 @@ SELECT l.numero_emenda, l.localidade_gasto, l.nome_autor,
        CASE WHEN n.k = 1 THEN n.nome ELSE trim(l.nome_autor) END AS autor
 FROM l LEFT JOIN n ON n.nome = {_FOLD.format('l.nome_autor')}
 """
+
+
+def run_load_candidacies(spark: SparkSession, tables_dir: str, root: str,
+                         run_ts: str | None = None):
+    """Write the candidacy fact and upsert the person dimension.
+
+    The fact holds one row per candidacy with the hashed tax number; the
+    person dimension holds one row per non-null hash, unified from all
+    candidacy records, merged by hash (``created_at`` kept, ``updated_at``
+    the run time).  No raw tax number is written anywhere.  Returns the two
+    load results (fact, people).
+    """
+    from civitas.warehouse.loader import run_load
+
+    t = Tables(spark, tables_dir)
+    ts = F.lit(run_ts).cast("timestamp_ntz") if run_ts else None
+    fact = run_load(spark, root=root, table="fato_candidatura", source="E01", raw=t.candidaturas,
+                    accepted=load_candidacies(spark, tables_dir), rejected=None,
+                    keys=["sq_candidato"], partition_by=["ano_eleicao"])
+    people_result = run_load(spark, root=root, table="dim_parlamentar", source="E01",
+                             raw=t.candidaturas, accepted=dedupe_people(spark, tables_dir),
+                             rejected=None, keys=["cpf_hash"], run_ts=ts, stamp=True)
+    return fact, people_result

@@ -126,3 +126,20 @@ def test_enforced_finance_load_fails_by_default(spark, sf, scratch):
     with pytest.raises(QualityError):
         run_enforced_finance_load(spark, sf, f"{scratch}/wh")
     assert run_enforced_finance_load(spark, sf, f"{scratch}/wh", quarantine=True).status == "Parcial"
+
+
+def test_candidacy_load_hashes_and_feeds_people(spark, sf, scratch):
+    from civitas.plans.memberships import run_load_party_memberships
+    from civitas.plans.people import run_load_candidacies
+    root = f"{scratch}/wh"
+    fact, people = run_load_candidacies(spark, sf, root, run_ts="2025-01-01 00:00:00")
+    written = read_published(spark, root, "fato_candidatura")
+    assert "cpf" not in written.columns and written.count() == fact.inserted
+    dim = read_published(spark, root, "dim_parlamentar")
+    assert dim.count() == dim.select("cpf_hash").distinct().count() == people.inserted
+    again = run_load_candidacies(spark, sf, root, run_ts="2025-02-01 00:00:00")
+    assert again[1].inserted == 0 and again[1].updated == people.inserted
+    assert read_published(spark, root, "dim_parlamentar").where(
+        "created_at = timestamp_ntz'2025-01-01 00:00:00'").count() == people.inserted
+    m = run_load_party_memberships(spark, sf, root)
+    assert m.inserted == read_published(spark, root, "hist_filiacao_partidaria").count() > 0
