@@ -27,18 +27,14 @@ from civitas.functions.text import fold_clean, upper_trim
 from civitas.operators.latest import latest_rows
 from civitas.plans.current import AMENDMENT_LINE_KEY, current_amendment_lines
 from civitas.plans.memberships import membership_spells
+from civitas.plans.people import voters_by_name
 from civitas.sources.raw import Tables
 
 
 def _unique_people_by_name(candidaturas: DataFrame) -> DataFrame:
-    c = candidaturas.select("titulo_eleitor", "nome_completo", "nome_urna")
-    names = (c.select(F.explode(F.array(fold_clean(F.col("nome_completo")),
-                                        fold_clean(F.col("nome_urna")))).alias("__nome"),
-                      "titulo_eleitor")
-             .where(F.col("__nome").isNotNull() & F.col("titulo_eleitor").isNotNull()))
-    return (names.groupBy("__nome").agg(F.count_distinct("titulo_eleitor").alias("__n"),
-                                        F.min("titulo_eleitor").alias("titulo_eleitor"))
-            .where(F.col("__n") == 1).drop("__n"))
+    """Folded names that identify exactly one voter id."""
+    return (voters_by_name(candidaturas).where(F.col("__n") == 1)
+            .select("__nome", F.col("__titulo").alias("titulo_eleitor")))
 
 
 def mayor_alignment_amendments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,19 +145,29 @@ def validity_join(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("id_partido").alias("id_partido"))
 
 
+def voters_by_name(candidaturas: DataFrame) -> DataFrame:
+    """Per folded name (``__nome``, from full and ballot names): how many
+    distinct voter ids carry it (``__n``) and the smallest (``__titulo``).
+
+    A very common name is one group; the count is partially aggregated
+    before the shuffle, so its many records travel as one row per task.
+    """
+    c = candidaturas.select("titulo_eleitor", "nome_completo", "nome_urna")
+    names = (c.select(F.explode(F.array(fold_clean(F.col("nome_completo")),
+                                        fold_clean(F.col("nome_urna")))).alias("__nome"),
+                      "titulo_eleitor")
+             .where(F.col("__nome").isNotNull() & F.col("titulo_eleitor").isNotNull()))
+    return names.groupBy("__nome").agg(F.count_distinct("titulo_eleitor").alias("__n"),
+                                       F.min("titulo_eleitor").alias("__titulo"))
+
+
 def author_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolve each amendment line's author to a voter id when the folded name
     identifies exactly one person, else keep the raw author name."""
     t = Tables(spark, tables_dir)
     lines = current_amendment_lines(t.emendas.select(
         "numero_emenda", "localidade_gasto", "data_carga", "nome_autor"))
-    c = t.candidaturas.select("titulo_eleitor", "nome_completo", "nome_urna")
-    names = (c.select(F.explode(F.array(fold_clean(F.col("nome_completo")),
-                                        fold_clean(F.col("nome_urna")))).alias("__nome"),
-                      "titulo_eleitor")
-             .where(F.col("__nome").isNotNull() & F.col("titulo_eleitor").isNotNull())
-             .groupBy("__nome").agg(F.count_distinct("titulo_eleitor").alias("__n"),
-                                    F.min("titulo_eleitor").alias("__titulo")))
+    names = voters_by_name(t.candidaturas)
     joined = lines.withColumn("__nome", fold_clean(F.col("nome_autor"))).join(
         names, "__nome", "left")
     unique = F.coalesce(F.col("__n") == 1, F.lit(False))
