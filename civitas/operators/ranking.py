@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 
 def dense_group_rank(df: DataFrame, group: str, value: str, rank_col: str,
-                     buckets: int = 1024) -> DataFrame:
+                     buckets: int = 64) -> DataFrame:
     """Add ``rank_col``: 1 + number of rows of the same ``group`` whose
     ``value`` is strictly larger; null values rank last, together.
 
