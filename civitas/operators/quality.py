@@ -182,10 +182,13 @@ def relationship_failures_all(tables: dict[str, DataFrame], rules: Sequence[tupl
     """Per rule, child rows whose non-null value has no parent row; all rules
     sharing one parent use one anti-join against its distinct keys."""
     values = _tagged_values(tables, rules)
-    keys = parent.select(F.col(parent_column).cast("string").alias("__v")).where(
-        F.col("__v").isNotNull()).distinct()
-    return (values.join(keys, "__v", "left_anti").groupBy("__rule")
-            .agg(F.sum("__n").alias("falhas")))
+    keys = (parent.select(F.col(parent_column).cast("string").alias("__v"))
+            .where(F.col("__v").isNotNull()).distinct().withColumn("__p", F.lit(True)))
+    # A left join with a presence marker (rather than an anti-join, which the
+    # optimizer would copy into every branch of the union) builds the
+    # parent's keys once for all children.
+    return (values.join(keys, "__v", "left").where(F.col("__p").isNull())
+            .groupBy("__rule").agg(F.sum("__n").alias("falhas")))
 
 
 def run_rules(spark: SparkSession, tables: dict[str, DataFrame], rules: Sequence[Rule],
