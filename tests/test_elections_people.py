@@ -77,3 +77,47 @@ def test_validity_is_half_open(spark, scratch):
     out = {r.sq_candidato: r.id_partido for r in people.validity_join(spark, scratch).collect()}
     # Probe 2022-10-01: the first version ends that day (exclusive), the second starts it.
     assert out == {1: 2, 2: 1, 3: None, 4: None}
+
+
+def test_shares_with_a_hot_municipality_under_skew_splitting(spark):
+    import datetime as dt
+    import random
+    # Invented votes: municipality 3500001 holds a third of all rows.
+    rnd = random.Random(9)
+    rows = []
+    for i in range(3000):
+        muni = "3500001" if i % 3 == 0 else f"{3500002 + i % 40}"
+        rows.append((i % 700, 2024, 1, 13, muni, i % 50, rnd.randint(0, 100),
+                     dt.datetime(2024, 11, 1) + dt.timedelta(seconds=i)))
+    df = spark.createDataFrame(rows, "sq_candidato bigint, ano_eleicao smallint, turno smallint, "
+                                     "codigo_cargo smallint, codigo_ibge string, zona_eleitoral smallint, "
+                                     "votos int, data_carga timestamp_ntz")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        got = {(r.sq_candidato, r.codigo_ibge): r.participacao
+               for r in elections.shares_from_totals(elections.totals_from_votes(df)).collect()}
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    # Brute force in Python (latest row per zone key, then sums).
+    latest = {}
+    for sq, ano, turno, cargo, muni, zona, votos, ts in rows:
+        latest[(sq, turno, muni, zona)] = votos
+    totals, groups = {}, {}
+    for (sq, turno, muni, zona), votos in latest.items():
+        totals[(sq, muni)] = totals.get((sq, muni), 0) + votos
+    for (sq, muni), v in totals.items():
+        groups[muni] = groups.get(muni, 0) + v
+    want = {k: (v / groups[k[1]] if groups[k[1]] else None) for k, v in totals.items()}
+    assert got.keys() == want.keys()
+    assert all((got[k] is None and want[k] is None) or abs(got[k] - want[k]) < 1e-12 for k in want)
