@@ -55,29 +55,39 @@ def connected_components(spark: SparkSession, nodes: DataFrame, links: DataFrame
     Raises when ``max_rounds`` rounds do not converge; the number of rounds
     run is appended to ``rounds_used`` when given.
     """
-    run = work_dir(spark, "connected_components")
     links = links.select("node", "key").distinct()
     key_min = links.groupBy("key").agg(F.min("node").alias("v"))
     stars = (links.join(key_min, "key").where(F.col("node") != F.col("v"))
-             .select(F.col("node").alias("u"), "v").distinct())
-    edges = stars
+             .select(F.col("node").alias("u"), "v"))
+    to_center = edge_components(spark, stars, max_rounds, rounds_used)
+    return (nodes.select("node").distinct().join(to_center, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))
+
+
+def edge_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100,
+                    rounds_used: list | None = None) -> DataFrame:
+    """Label the nodes of an edge table ``u``, ``v`` (either direction, repeats allowed).
+
+    Returns ``node``, ``label`` for every node that is not the smallest of its
+    component; all other nodes are their own label.
+    """
+    run = work_dir(spark, "connected_components")
     step = 0
 
     def materialize(df: DataFrame) -> DataFrame:
         nonlocal step
         step += 1
         path = f"{run}/edges-{step % 3}"
-        # Edges are written (and read back) only when rounds are needed.
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
+    edges = materialize(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+                        .where(F.col("u") != F.col("v")).distinct())
     for round_no in range(max_rounds + 1):
         if _is_star_forest(edges):
             if rounds_used is not None:
                 rounds_used.append(round_no)
-            to_center = edges.select(F.col("u").alias("node"), F.col("v").alias("label"))
-            return (nodes.select("node").distinct().join(to_center, "node", "left")
-                    .select("node", F.coalesce("label", "node").alias("label")))
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("label"))
         large = materialize(_large_star(edges))
         edges = materialize(_small_star(large))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -38,8 +38,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     The cluster names it in ``spark.checkpoint.dir``; that setting is always
-    honoured.  Only when it is unset (a bare local session, as in tests) does
-    this create a private folder and register it.
+    honoured.  Only a local session without it (as in tests) gets a private
+    folder; on a cluster every machine would write to its own disk, so a
+    missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="civitas-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
