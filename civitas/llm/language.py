@@ -21,10 +21,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civitas.llm.samples import draw_texts
 from civitas.llm.texts import add_text_columns
 
 UNKNOWN = "und"
@@ -126,7 +127,7 @@ class LanguageModel:
         return out
 
 
-def fit_languages(spark: SparkSession, labelled: DataFrame, *, text: str = "text", lang: str = "lang",
+def fit_languages(labelled: DataFrame, *, text: str = "text", lang: str = "lang",
                   passages: int = 100, passage_chars: int = 300) -> LanguageModel:
     """Learn every language of ``labelled`` from a bounded sample.
 
@@ -135,17 +136,12 @@ def fit_languages(spark: SparkSession, labelled: DataFrame, *, text: str = "text
     the hash decides.  Copies of one text count once.  Rows without a text or a
     language teach nothing.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        "lang IS NOT NULL AND text RLIKE '\\\\p{L}'").withColumn("hash", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    drawn = rows.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= passages)
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("label")).where(F.col("text").rlike(r"\p{L}"))
     room = F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1
     start = (F.pmod("hash", room) + 1).cast("int")
-    taken = (rows.join(drawn, ["lang", "hash"]).groupBy("lang", "hash")
-             .agg(F.min(F.substring("text", start, F.lit(passage_chars))).alias("passage")).collect())
     samples: dict[str, list[str]] = {}
-    for r in sorted(taken, key=lambda r: r.hash):
-        samples.setdefault(r.lang, []).append(letters_of(r.passage.encode()))
+    for r in draw_texts(rows, passages, F.substring("text", start, F.lit(passage_chars))):
+        samples.setdefault(r.label, []).append(letters_of(r.value.encode()))
     return LanguageModel.fit({k: " ".join(v) for k, v in samples.items()})
 
 
@@ -188,6 +184,6 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = fit_languages(spark, docs.where(~held_out))
+    model = fit_languages(docs.where(~held_out))
     found = identify_languages(spark, docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return found.drop("text")

@@ -32,13 +32,13 @@ def test_odd_rows(spark):
     rows = [(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, None, "en"), (4, "", "de"),
             (5, "123 !?", "en"), (6, "the dog", None), (6, "the dog", None), (7, "Der Hund " * 30_000, "de")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "'mine' AS score")
-    model = fit_languages(spark, docs)
+    model = fit_languages(docs)
     out = identify_languages(spark, docs, model)
     assert out.columns == ["doc_id", "text", "lang", "lang_pred", "score", "phrase_letters"]
     got = sorted((r.doc_id, r.lang_pred) for r in out.collect())
     assert got == [(1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "und"), (6, "en"), (6, "en"), (7, "de")]
     assert all(0 <= r.score <= 1 for r in out.collect())
-    nothing = fit_languages(spark, docs.limit(0))
+    nothing = fit_languages(docs.limit(0))
     assert {r.lang_pred for r in identify_languages(spark, docs, nothing).collect()} == {"und"}
     assert identify_languages(spark, docs.limit(0), model).count() == 0
 
