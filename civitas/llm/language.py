@@ -137,10 +137,11 @@ def fit_languages(labelled: DataFrame, *, text: str = "text", lang: str = "lang"
     language teach nothing.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("label")).where(F.col("text").rlike(r"\p{L}"))
+    labelled = rows.select("label", F.xxhash64("text").alias("hash"))
     room = F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1
     start = (F.pmod("hash", room) + 1).cast("int")
     samples: dict[str, list[str]] = {}
-    for r in draw_texts(rows, passages, F.substring("text", start, F.lit(passage_chars))):
+    for r in draw_texts(labelled, rows.select("text"), passages, F.substring("text", start, F.lit(passage_chars))):
         samples.setdefault(r.label, []).append(letters_of(r.value.encode()))
     return LanguageModel.fit({k: " ".join(v) for k, v in samples.items()})
 

@@ -6,22 +6,23 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
-def draw_texts(rows: DataFrame, per_label: dict | int, value: Column | None = None) -> list[Row]:
+def draw_texts(labelled: DataFrame, texts: DataFrame, per_label: dict | int, value: Column | None = None) -> list[Row]:
     """Some different texts of each label, as rows ``label``, ``hash``, ``value``.
 
-    ``rows`` has the columns ``label`` and ``text``.  The texts with the
-    smallest hashes are drawn, so the sample depends neither on row order nor
-    on how often a text is repeated.  ``per_label`` is their number, for all
-    labels or each; ``value`` is what to return of a text (all of it by
+    ``labelled`` has the columns ``label`` and ``hash``, the ``xxhash64`` of a text
+    in the column ``text`` of ``texts``.  Only these two are shuffled to draw the
+    sample.  The smallest hashes are drawn, so the sample depends neither on row
+    order nor on how often a text is repeated.  ``per_label`` is their number, for
+    all labels or each; ``value`` is what to return of a text (all of it by
     default) and may use ``hash``.
     """
-    rows = rows.where("label IS NOT NULL AND text IS NOT NULL").select("label", "text", F.xxhash64("text").alias("hash"))
     wanted = F.lit(per_label) if isinstance(per_label, int) else F.create_map(
         *[F.lit(x) for pair in per_label.items() for x in pair])[F.col("label")]
     most = per_label if isinstance(per_label, int) else max(per_label.values())
     rank = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
-    drawn = (rows.select("label", "hash").distinct().withColumn("rank", rank)
+    drawn = (labelled.where("label IS NOT NULL").select("label", "hash").distinct().withColumn("rank", rank)
              .where(F.col("rank") <= most).where(F.col("rank") <= wanted).drop("rank"))
     # At most ``most`` rows per label, so small enough to send to every task.
-    return (rows.join(F.broadcast(drawn), ["label", "hash"]).groupBy("label", "hash")
-            .agg(F.min(F.col("text") if value is None else value).alias("value")).orderBy("label", "hash").collect())
+    found = texts.where("text IS NOT NULL").withColumn("hash", F.xxhash64("text")).join(F.broadcast(drawn), "hash")
+    return (found.groupBy("label", "hash").agg(F.min(F.col("text") if value is None else value).alias("value"))
+            .orderBy("label", "hash").collect())

@@ -30,6 +30,8 @@ GRAMS = (3, 4, 5, 6)
 #: Silent n-grams added to every text, so that a handful of words is no proof.
 SILENT = 1000
 ROW_BITS = 18
+#: N-grams that tell the labels apart by less than this are left out.
+WEAK = 0.1
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,7 +83,8 @@ class ToxicityModel:
         usual = np.bincount(labels, minlength=2)[:, None] / max(len(labels), 1) * doubt + 1e-9
         odds = np.log((texts_with + usual) / usual)
         tell = ((odds[1] - odds[0]) * np.abs(odds[1] - odds[0])).astype(np.float32)
-        bags = [(rows, (share * tell[rows]).astype(np.float32)) for rows, share in bags]
+        tell[np.abs(tell) < WEAK] = 0
+        bags = [(rows[tell[rows] != 0], (share * tell[rows]).astype(np.float32)[tell[rows] != 0]) for rows, share in bags]
         y = np.array(labels, np.float32)
         vectors = np.zeros((1 << ROW_BITS, size), np.float32)  # an unseen n-gram says nothing
         softmax = rng.normal(0, 1, (size, 2)).astype(np.float32)
@@ -118,17 +121,19 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
 
-def fit_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic", toxic_texts: int = 1600,
-                 clean_texts: int = 6000, max_chars: int = 50_000) -> ToxicityModel:
-    """Train on a bounded sample of labelled rows (label 1 or 0).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
+                 label: str = "toxic", toxic_texts: int = 1600, clean_texts: int = 6000,
+                 max_chars: int = 50_000) -> ToxicityModel:
+    """Train on a bounded sample of the documents that ``labels`` marks 1 or 0.
 
     At most ``toxic_texts`` and ``clean_texts`` different texts are drawn, none
-    longer than ``max_chars``.  Rows without a text or label teach nothing; with
-    one label or none, every text scores 0.5.
+    longer than ``max_chars``.  Documents without a text or label teach nothing;
+    with one label or none, every text scores 0.5.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
-        F.col("label").isin(0, 1) & (F.length("text") <= max_chars))
-    drawn = draw_texts(rows, {0: clean_texts, 1: toxic_texts})
+    docs = docs.select(doc_id, F.col(text).alias("text")).where(F.length("text") <= max_chars)
+    marks = labels.select(doc_id, F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    hashed = docs.select(doc_id, F.xxhash64("text").alias("hash")).join(marks, doc_id)
+    drawn = draw_texts(hashed, docs.select("text"), {0: clean_texts, 1: toxic_texts})
     return ToxicityModel.fit([r.value.encode() for r in drawn], [r.label for r in drawn])
 
 
@@ -155,5 +160,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = fit_toxicity(docs.where(~held_out).join(labels.where("toxic IS NOT NULL"), "doc_id"))
+    model = fit_toxicity(docs.where(~held_out), labels)
     return score_toxicity(spark, docs.withColumn("held_out", held_out), model).drop("text")

@@ -21,14 +21,14 @@ def _rows(n=400):
 
 def test_unseen_spelling_is_caught(spark):
     train = spark.createDataFrame(_rows(), "doc_id long, text string, toxic int")
-    model = fit_toxicity(train)
+    model = fit_toxicity(train.drop("toxic"), train.drop("text"))
     texts = ["a grumbokk walks over the stone", "the river walks over the stone", None, "", "grumbok " + "stone river " * 50_000]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
     rows = score_toxicity(spark, docs, model).orderBy("doc_id").collect()
     assert [r.predicted for r in rows] == [1, 0, 0, 0, 1]
     assert all(0 <= r.score <= 1 for r in rows)
     assert score_toxicity(spark, docs.limit(0), model).count() == 0
-    flat = fit_toxicity(train.limit(0))
+    flat = fit_toxicity(train.limit(0), train)
     assert {r.score for r in score_toxicity(spark, docs, flat).collect()} == {0.5}
 
 
