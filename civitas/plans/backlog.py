@@ -17,6 +17,7 @@ them once.
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.errors import AnalysisException
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from civitas.plans.current import current_amendment_lines
 from civitas.plans.loads import conform_amendments
-from civitas.sources.files import due_files, fingerprint_files, relative_path
+from civitas.sources.files import SOURCE_FILE, due_files, fingerprint_files, relative_path
 from civitas.sources.raw import RAW_SCHEMAS
 from civitas.warehouse.audit import AUDIT_SCHEMA, AUDIT_TABLE, SUCCESS, read_audit
 from civitas.warehouse.snapshots import new_run_id, publish, read_published, write_snapshot
@@ -42,9 +43,18 @@ def _audit_or_none(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
+def _require_empty(spark: SparkSession, folder: str, unread: list[str]) -> None:
+    """Fail if a due file that gave no rows does hold some."""
+    if unread:
+        # Names may hold characters that Spark takes for patterns.
+        paths = [f"{folder.rstrip('/')}/" + re.sub(r"([\\\[\]{}*?,])", r"\\\1", name) for name in unread]
+        if not spark.read.schema(RAW_SCHEMAS["emendas"]).parquet(*paths).isEmpty():
+            raise RuntimeError(f"due files were not read: {', '.join(unread[:5])}")
+
+
 def load_amendment_backlog(spark: SparkSession, landing_dir: str, root: str,
                            municipios: DataFrame, max_files: int | None = None,
-                           files_per_merge: int | None = None,
+                           files_per_merge: int = 5_000,
                            landed: DataFrame | None = None) -> int:
     """Load the due files of ``landing_dir`` (Parquet extracts) into
     ``<root>``; returns the number of files loaded by this run.
@@ -59,14 +69,15 @@ def load_amendment_backlog(spark: SparkSession, landing_dir: str, root: str,
     files = [(r.caminho, r.sha256) for r in due.select("caminho", "sha256").collect()]
     if max_files is not None:
         files = files[:max_files]
-    step = files_per_merge or max(len(files), 1)
     extracts = (spark.read.schema(RAW_SCHEMAS["emendas"]).option("recursiveFileLookup", "true")
                 .parquet(landing_dir)
-                .withColumn("__file", relative_path("_metadata.file_path", landing_dir)))
-    for i in range(0, len(files), step):
-        chunk = files[i:i + step]
+                .withColumn("__file", relative_path(SOURCE_FILE, landing_dir)))
+    for i in range(0, len(files), files_per_merge):
+        chunk = files[i:i + files_per_merge]
         started = time.time()
         tagged = extracts.where(F.col("__file").isin([path for path, _ in chunk]))
+        counts = {r["__file"]: r["count"] for r in tagged.groupBy("__file").count().collect()}
+        _require_empty(spark, landing_dir, [path for path, _ in chunk if path not in counts])
         rows = tagged.drop("__file")
         previous = read_published(spark, root, LINES)
         merged = current_amendment_lines(rows if previous is None else previous.unionByName(rows))
@@ -76,7 +87,6 @@ def load_amendment_backlog(spark: SparkSession, landing_dir: str, root: str,
         paths = {LINES: lines_path, FACT: write_snapshot(accepted, root, FACT, run_id),
                  f"{FACT}_rejeitados": write_snapshot(rejected, root, f"{FACT}_rejeitados", run_id)}
         publish(spark, root, paths, run_id)
-        counts = {r["__file"]: r["count"] for r in tagged.groupBy("__file").count().collect()}
         now = int(time.time() * 1_000_000)
         seconds = int(round(time.time() - started))
         audit_rows = []
