@@ -12,7 +12,8 @@ by ``foreachBatch``:
    groups the changed lines left or entered, so a restated line replaces its
    earlier contribution instead of adding to it;
 4. both new versions are written and published together under a version
-   named by the micro-batch id.
+   named by the micro-batch id and a fresh suffix, so a batch whose first
+   attempt broke off before publishing is written again beside its remains.
 
 A micro-batch whose id is already published is skipped, so a batch replayed
 after a failure (Spark replays the last uncommitted one) is applied once.
@@ -22,6 +23,8 @@ checkpoint without loss or double counting.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +42,7 @@ STATE_COLUMNS = ["numero_emenda", "localidade_gasto", "ano_loa", "tipo_emenda",
 
 
 def _version(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+    return f"batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
 
 def _published_batches(spark: SparkSession, root: str) -> int:
@@ -47,7 +50,7 @@ def _published_batches(spark: SparkSession, root: str) -> int:
     paths = published_paths(spark, root)
     if LINES not in paths:
         return -1
-    return int(paths[LINES].rsplit("batch-", 1)[1])
+    return int(paths[LINES].rsplit("batch-", 1)[1].split("-")[0])
 
 
 class AmendmentStream:
@@ -122,8 +125,8 @@ class AmendmentStream:
 
 def _stream_tables(spark: SparkSession, tables_dir: str) -> AmendmentStream:
     run = work_dir(spark, "amendment_stream")
-    stream = AmendmentStream(spark, tables_dir, f"{run}/state", f"{run}/checkpoint",
-                             Tables(spark, tables_dir).municipios, file_glob="emendas.parquet")
+    stream = AmendmentStream(spark, f"{tables_dir}/emendas.parquet", f"{run}/state", f"{run}/checkpoint",
+                             Tables(spark, tables_dir).municipios)
     stream.run_available()
     return stream
 

@@ -60,3 +60,34 @@ def test_replayed_micro_batch_is_applied_once(spark, odd, scratch):
     assert sorted(stream.totals().collect()) == sorted(before)
     want = summarize_amendments(current_amendment_lines(emendas), munis)
     assert stream.totals().select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_batch_that_broke_off_before_publishing_is_written_again(spark, odd, scratch, monkeypatch):
+    import pytest
+
+    from civitas.streaming import amendments
+
+    emendas, munis = Tables(spark, odd).emendas, Tables(spark, odd).municipios
+    emendas.write.parquet(f"{scratch}/landing")
+    stream = lambda: AmendmentStream(spark, f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt", munis)
+
+    def stop(*_):
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(amendments, "publish", stop)
+        with pytest.raises(Exception, match="stopped before publishing"):
+            stream().run_available()
+    stream().run_available()
+    want = summarize_amendments(current_amendment_lines(emendas), munis)
+    got = stream().totals().select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_table_stored_as_a_folder_of_parts(spark, sf, scratch):
+    tables = Tables(spark, sf)
+    tables.emendas.repartition(3).write.parquet(f"{scratch}/emendas.parquet")
+    tables.municipios.write.parquet(f"{scratch}/municipios.parquet")
+    for query in (streaming_amendment_upsert, streaming_amendment_totals):
+        one, parts = query(spark, sf), query(spark, scratch)
+        assert one.exceptAll(parts).count() == 0 and parts.exceptAll(one).count() == 0
