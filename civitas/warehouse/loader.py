@@ -74,9 +74,10 @@ def run_load(spark: SparkSession, *, root: str, table: str, source: str, raw: Da
     """Run one load into ``<root>/<table>`` and append its audit row.
 
     ``rejected`` rows (with a ``motivos`` column) go to the quarantine table
-    ``<table>_rejeitados``.  Facts are sorted by municipality code inside
+    ``<table>_rejeitados``, which keeps those of earlier runs (column ``v`` names
+    the run).  Facts are sorted by municipality code inside
     their files unless ``sort_by`` says otherwise.  With ``replace_partitions`` (a column), every
-    value of that column present in ``accepted`` is replaced whole; otherwise
+    value of that column present in ``raw`` is replaced whole; otherwise
     rows merge by ``keys``.  With ``fail_on_reject``, any reject fails the
     run, writes nothing and leaves the previous snapshot current.
     """
@@ -89,15 +90,15 @@ def run_load(spark: SparkSession, *, root: str, table: str, source: str, raw: Da
         n_rejected = 0
         if rejected is not None:
             obs_r = Observation(f"rejected_{run_id}")
+            if fail_on_reject and (n_rejected := rejected.count()):
+                raise QualityError(f"{n_rejected} row(s) refused by {table}'s constraints")
             q = rejected.observe(obs_r, F.count(F.lit(1)).alias("n"))
-            path = write_snapshot(q, root, f"{table}_rejeitados", run_id)
+            write_snapshot(q, root, f"{table}_rejeitados", run_id)
             n_rejected = int(obs_r.get["n"])
-            if n_rejected and fail_on_reject:
-                raise QualityError(f"{n_rejected} row(s) refused by {table}'s constraints")
-            paths[f"{table}_rejeitados"] = path
+            paths[f"{table}_rejeitados"] = f"{root.rstrip('/')}/{table}_rejeitados"
         existing = read_published(spark, root, table)
         if replace_partitions and existing is not None:
-            loaded = accepted.select(replace_partitions).distinct()
+            loaded = raw.select(replace_partitions).distinct()
             kept = existing.join(loaded, replace_partitions, "left_anti").withColumn(
                 "__acao", F.lit("keep"))
             merged = accepted.withColumn("__acao", F.lit("insert")).unionByName(
@@ -122,5 +123,5 @@ def run_load(spark: SparkSession, *, root: str, table: str, source: str, raw: Da
         return result
     except Exception as exc:
         append_audit(spark, root, source=source, table=table, status=FAILURE, started=started,
-                     error=str(exc)[:2000])
+                     error=str(exc))
         raise

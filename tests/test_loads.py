@@ -143,3 +143,32 @@ def test_candidacy_load_hashes_and_feeds_people(spark, sf, scratch):
         "created_at = timestamp_ntz'2025-01-01 00:00:00'").count() == people.inserted
     m = run_load_party_memberships(spark, sf, root)
     assert m.inserted == read_published(spark, root, "hist_filiacao_partidaria").count() > 0
+
+
+def test_reload_replaces_a_year_whose_lines_are_all_refused(spark, odd, scratch):
+    from civitas.sources.raw import Tables
+
+    t, root = Tables(spark, odd), f"{scratch}/wh"
+    loads.run_load_amendments(spark, odd, root)
+    year = read_published(spark, root, "fato_emenda").groupBy("ano_loa").count().orderBy("ano_loa").first().ano_loa
+    refused = t.emendas.where(F.col("ano_loa") == year).withColumn("codigo_ibge", F.lit("9999999"))
+    refused.write.parquet(f"{scratch}/next/emendas.parquet")
+    t.municipios.write.parquet(f"{scratch}/next/municipios.parquet")
+    first = read_published(spark, root, "fato_emenda_rejeitados").count()
+    result = loads.run_load_amendments(spark, f"{scratch}/next", root)
+    assert result.inserted == 0 and result.rejected > 0
+    assert read_published(spark, root, "fato_emenda").where(F.col("ano_loa") == year).count() == 0
+    assert read_published(spark, root, "fato_emenda_rejeitados").count() == first + result.rejected
+
+
+@pytest.mark.parametrize("job,table,source", [
+    (loads.run_load_public_works, "fato_obra_pac", "obras"), (loads.run_load_demography, "fato_demografia", "demografia"),
+    (loads.run_load_municipal_management, None, "gestao"), (loads.run_load_employment, None, "emprego")])
+def test_second_load_updates_and_audits(spark, odd, scratch, job, table, source):
+    root = f"{scratch}/wh"
+    one, two = job(spark, odd, root), job(spark, odd, root)
+    assert (two.inserted, two.updated) == (0, one.inserted) and one.inserted > 0
+    assert one.raw == spark.read.parquet(f"{odd}/{source}.parquet").count()
+    assert read_published(spark, root, table or one.table).count() == one.inserted
+    rows = read_audit(spark, root).collect()
+    assert len(rows) == 2 and all(r.status == ("Parcial" if one.rejected else "Sucesso") for r in rows)
