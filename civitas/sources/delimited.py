@@ -20,15 +20,19 @@ BR_DATE = "dd/MM/yyyy"
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ";",
                    encoding: str = "UTF-8", locale: str = "pt-BR",
-                   timestamp_format: str = BR_TIMESTAMP, date_format: str = BR_DATE) -> DataFrame:
+                   timestamp_format: str = BR_TIMESTAMP, date_format: str = BR_DATE,
+                   line_breaks: bool = False) -> DataFrame:
     """Read delimited files with a header into ``schema`` plus ``linha_invalida``.
 
-    Quoted fields may contain the separator, doubled quotes and line breaks;
-    an empty field is null.  Well-formed lines have a null ``linha_invalida``.
+    Quoted fields may contain the separator and doubled quotes; an empty field
+    is null and outer spaces stay.  Large files are read by several tasks.  Set
+    ``line_breaks`` for files whose quoted fields hold line breaks; each of those
+    is read by one task.  Well-formed lines have a null ``linha_invalida``.
     """
     return (spark.read.schema(f"{schema}, {INVALID_LINE} string")
             .option("header", "true").option("sep", sep).option("encoding", encoding)
-            .option("quote", '"').option("escape", '"').option("multiLine", "true")
+            .option("quote", '"').option("escape", '"').option("multiLine", line_breaks)
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("locale", locale).option("timestampNTZFormat", timestamp_format)
             .option("dateFormat", date_format).option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", INVALID_LINE).option("recursiveFileLookup", "true")

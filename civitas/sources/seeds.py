@@ -96,10 +96,3 @@ def offices_df(spark: SparkSession) -> DataFrame:
     rows = [(i + 1, *row) for i, row in enumerate(OFFICES)]
     return spark.createDataFrame(
         rows, "id_cargo int, codigo_tse smallint, nome_cargo string, esfera string, abrangencia string")
-
-
-def sources_df(spark: SparkSession) -> DataFrame:
-    rows = [(i + 1, *row) for i, row in enumerate(SOURCES)]
-    return spark.createDataFrame(
-        rows, "id_fonte int, codigo string, nome string, orgao string, url string, formato string, "
-              "frequencia string")
