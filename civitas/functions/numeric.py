@@ -17,7 +17,7 @@ def ratio(numerator: Column, denominator: Column, result_type: str,
     fractional digits in the quotient before the final half-up rounding.
     """
     scale = int(result_type.split(",")[1].rstrip(") "))
-    num = numerator.cast("decimal(20,4)")
+    num = numerator.try_cast("decimal(20,4)")
     if factor is not None:
         num = num * F.lit(factor).cast(f"decimal({len(str(abs(factor)))},0)")
     quotient = F.try_divide(num, denominator)

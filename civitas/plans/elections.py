@@ -80,7 +80,9 @@ def vote_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def election_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mayoral candidacies with the most votes per municipality, election and
     round; ties all appear."""
-    shares = vote_share(spark, tables_dir).where(F.col("codigo_cargo") == MAYOR)
+    checkpoint_dir(spark)
+    votes = Tables(spark, tables_dir).votacao.where(F.col("codigo_cargo") == MAYOR)
+    shares = shares_from_totals(totals_from_votes(votes).checkpoint())
     group = ["ano_eleicao", "turno", "codigo_ibge"]
     best = shares.groupBy(*group).agg(F.max("votos").alias("votos"))
     return shares.join(best, [*group, "votos"], "left_semi").select(

@@ -49,17 +49,22 @@ def locate_points(points: DataFrame, boundaries: DataFrame, point_id: str,
     columns); ``boundaries`` has ``codigo_ibge`` and ``geom``.  Boundaries
     are replicated to the grid cells their box overlaps and the points are
     left-joined to them on the point's cell, so each point is tested only
-    against nearby boundaries and the points are read once.  A cell crowded
+    against nearby boundaries and the points are read once.  Cells carry only
+    codes; a boundary is attached once a point lies in its box.  A cell crowded
     with points is split by adaptive skew-join handling.  Returns
     ``point_id``, the ``carry`` columns and ``codigo_ibge_localizado`` (null
     if no boundary contains the point).
     """
     b = boundaries.where(F.col("geom").isNotNull()).select(
         F.col("codigo_ibge").alias("__code"), "geom", bounding_box("geom").alias("__box"))
-    cells = b.select("__code", "geom", F.explode(cells_of_box("__box", cell)).alias("__cell"))
+    cells = b.select(F.col("__code").alias("__near"), F.col("__box").alias("__around"),
+                     F.explode(cells_of_box("__box", cell)).alias("__cell"))
     p = points.select(point_id, *carry, "lon", "lat", cell_of_point("lon", "lat", cell).alias("__cell"))
     inside = F.when(contains_point("geom", "lon", "lat"), F.col("__code"))
-    return (p.join(cells, "__cell", "left")
+    in_box = F.col("lon").between(F.col("__around.lon_min"), F.col("__around.lon_max")) & F.col("lat").between(
+        F.col("__around.lat_min"), F.col("__around.lat_max"))
+    near = p.join(cells, "__cell", "left").withColumn("__near", F.when(in_box, F.col("__near")))
+    return (near.join(b.select("__code", "geom"), F.col("__near") == F.col("__code"), "left")
             .groupBy(point_id, *carry).agg(F.min(inside).alias("codigo_ibge_localizado")))
 
 

@@ -90,7 +90,9 @@ def person_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = spark.read.parquet(f"{run}/links")
     nodes = c.select("node").unionByName(f.where(nonempty)).distinct()
     links = c.where(F.col("key").isNotNull())
-    labels = connected_components(spark, nodes, links)
+    # Labels are both counted and returned, so they are written once as well.
+    connected_components(spark, nodes, links).write.parquet(f"{run}/labels")
+    labels = spark.read.parquet(f"{run}/labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("componente_tamanho"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("titulo_eleitor"), F.col("label").alias("pessoa"), "componente_tamanho")

@@ -128,16 +128,15 @@ def candidate_wealth_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validity_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Party version in force for each candidacy on 1 October of its election.
 
-    Party versions are a short fixed list, so they are broadcast; validity is
-    half-open, ``[vigencia_inicio, vigencia_fim)``, a null end being open.
+    Validity is half-open, ``[vigencia_inicio, vigencia_fim)``, a null end being open.
     """
     t = Tables(spark, tables_dir)
     c = preferred_candidacies(t.candidaturas.select(
         "sq_candidato", "fonte", "data_carga", "ano_eleicao", "sigla_partido")).select(
         "sq_candidato", "ano_eleicao", upper_trim(F.col("sigla_partido")).alias("sigla_partido"),
         F.make_date(F.col("ano_eleicao").cast("int"), F.lit(10), F.lit(1)).alias("__probe"))
-    p = F.broadcast(t.partidos.select(
-        upper_trim(F.col("sigla")).alias("__sigla"), "id_partido", "vigencia_inicio", "vigencia_fim"))
+    p = t.partidos.select(
+        upper_trim(F.col("sigla")).alias("__sigla"), "id_partido", "vigencia_inicio", "vigencia_fim")
     cond = ((c["sigla_partido"] == p["__sigla"]) & (p["vigencia_inicio"] <= c["__probe"])
             & (p["vigencia_fim"].isNull() | (p["vigencia_fim"] > c["__probe"])))
     joined = c.join(p, cond, "left")
