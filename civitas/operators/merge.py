@@ -50,14 +50,6 @@ def merge_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     return j.select(*cols)
 
 
-def merge_counts(merged: DataFrame) -> dict[str, int]:
-    """Inserted, updated and kept key counts of a merge (one small action)."""
-    rows = merged.groupBy("acao").count().collect()
-    counts = {"insert": 0, "update": 0, "keep": 0}
-    counts.update({r["acao"]: r["count"] for r in rows})
-    return counts
-
-
 def assign_surrogate_ids(spark, keys: DataFrame, key: str, previous: DataFrame | None = None,
                          id_col: str = "id") -> DataFrame:
     """Stable 64-bit ids for the distinct values of ``key``.

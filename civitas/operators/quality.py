@@ -47,58 +47,6 @@ def _scoped(df: DataFrame, rule: Rule) -> DataFrame:
     return df.where(F.expr(rule.where)) if rule.where else df
 
 
-def _tag(counts: DataFrame, rule: Rule) -> DataFrame:
-    return counts.select(F.lit(rule.table).alias("tabela"), F.lit(rule.column).alias("coluna"),
-                         F.lit(rule.test).alias("teste"), F.lit(rule.severity).alias("severidade"),
-                         F.col("falhas").cast("bigint").alias("falhas"))
-
-
-def not_null_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Rows with a null in each rule's column: one scan and one aggregation
-    for all rules of a table, unpivoted to one row per rule."""
-    return table_checks(df, rules)
-
-
-def unique_failures(df: DataFrame, rule: Rule) -> DataFrame:
-    """Distinct non-null values occurring in more than one row."""
-    c = F.col(rule.column)
-    dup = (_scoped(df, rule).where(c.isNotNull()).groupBy(c).count()
-           .where(F.col("count") > 1))
-    return _tag(dup.agg(F.count(F.lit(1)).alias("falhas")), rule)
-
-
-def relationship_failures(df: DataFrame, rule: Rule, parent: DataFrame,
-                          parent_column: str) -> DataFrame:
-    """Child rows whose non-null value equals no parent value."""
-    c = F.col(rule.column)
-    per_value = _scoped(df, rule).where(c.isNotNull()).groupBy(c.alias("__v")).count()
-    parents = parent.select(F.col(parent_column).alias("__v")).distinct()
-    orphans = per_value.join(parents, "__v", "left_anti")
-    return _tag(orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("falhas")), rule)
-
-
-def accepted_values_failures(df: DataFrame, rule: Rule) -> DataFrame:
-    """Distinct non-null values outside the accepted list (exact comparison)."""
-    c = F.col(rule.column)
-    bad = _scoped(df, rule).where(c.isNotNull() & ~c.isin(list(rule.values)))
-    return _tag(bad.agg(F.count_distinct(c).alias("falhas")), rule)
-
-
-def _outside(c: Column, rule: Rule) -> Column:
-    cond = F.lit(False)
-    if rule.min_value is not None:
-        cond = cond | (c < F.lit(rule.min_value))
-    if rule.max_value is not None:
-        cond = cond | (c > F.lit(rule.max_value))
-    return c.isNotNull() & cond
-
-
-def accepted_range_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Rows whose non-null value lies outside inclusive bounds; all rules of a
-    table in one aggregation."""
-    return table_checks(df, rules)
-
-
 def with_status(results: DataFrame) -> DataFrame:
     """``pass`` when nothing failed, else the rule's severity (warn or error)."""
     return results.withColumn(
