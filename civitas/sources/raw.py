@@ -90,6 +90,16 @@ RAW_SCHEMAS: dict[str, str] = {
         "arquivo_origem string, hash_arquivo string, registros_brutos int, "
         "registros_inseridos int, registros_atualizados int, registros_erros int, "
         "duracao_segundos int, status string, erro_mensagem string, executado_em timestamp_ntz"),
+    "seguranca": (
+        "codigo_ibge string, ano smallint, mes smallint, homicidios int, latrocinios int, roubos int, furtos int, "
+        "trafico_drogas int, data_carga timestamp_ntz"),
+    "saude": (
+        "codigo_ibge string, ano smallint, nascidos_vivos int, obitos_infantis int, obitos_geral int, leitos_sus int, "
+        "cobertura_esf decimal(5,2), cobertura_vacinal decimal(5,2), repasse_fns_total decimal(15,2), "
+        "data_carga timestamp_ntz"),
+    "ambiente": (
+        "codigo_ibge string, ano smallint, desmatamento_km2 decimal(10,3), area_protegida_km2 decimal(10,3), "
+        "focos_incendio int, bioma_predominante string, data_carga timestamp_ntz"),
 }
 
 
