@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from civitas.operators.quality import QualityError
 from civitas.warehouse.audit import FAILURE, PARTIAL, SUCCESS, append_audit
-from civitas.warehouse.snapshots import (new_run_id, publish, read_published, write_snapshot)
+from civitas.warehouse.snapshots import new_run_id, publish, published_parts, read_published, write_snapshot
 
 
 @dataclass
@@ -80,6 +80,9 @@ def run_load(spark: SparkSession, *, root: str, table: str, source: str, raw: Da
     value of that column present in ``raw`` is replaced whole; otherwise
     rows merge by ``keys``.  With ``fail_on_reject``, any reject fails the
     run, writes nothing and leaves the previous snapshot current.
+
+    With ``partition_by`` (one column, never null), partitions that the input
+    doesn't name keep their files.  A key must not move between partitions.
     """
     started = time.time()
     run_id = new_run_id()
@@ -97,6 +100,13 @@ def run_load(spark: SparkSession, *, root: str, table: str, source: str, raw: Da
             n_rejected = int(obs_r.get["n"])
             paths[f"{table}_rejeitados"] = f"{root.rstrip('/')}/{table}_rejeitados"
         existing = read_published(spark, root, table)
+        touched: list = []
+        if partition_by and published_parts(spark, root, table) is not None:
+            # Only the partitions that the input names are read and written.
+            part = F.col(partition_by[0])
+            touched = [r[0] for r in (raw if replace_partitions else accepted).select(part).distinct().collect()]
+            if existing is not None:
+                existing = existing.where(part.isin(touched))
         if replace_partitions and existing is not None:
             loaded = raw.select(replace_partitions).distinct()
             kept = existing.join(loaded, replace_partitions, "left_anti").withColumn(
@@ -107,16 +117,21 @@ def run_load(spark: SparkSession, *, root: str, table: str, source: str, raw: Da
             merged = merge_into(existing, accepted, keys, run_ts, stamp)
         obs = Observation(f"merge_{run_id}")
         counted = merged.observe(obs, F.count_if(F.col("__acao") == "insert").alias("ins"),
-                                 F.count_if(F.col("__acao") == "update").alias("upd"))
+                                 F.count_if(F.col("__acao") == "update").alias("upd"), F.count("*").alias("n"))
         if sort_by is None and "codigo_ibge" in accepted.columns:
             sort_by = ["codigo_ibge"]
         paths[table] = write_snapshot(counted.drop("__acao"), root, table, run_id, partition_by,
                                       sort_by)
         stats = obs.get
-        publish(spark, root, paths, run_id)
+        parts = {}
+        if partition_by:
+            column, folder = partition_by[0], paths.pop(table)
+            written = spark.read.parquet(folder).select(column).distinct().collect() if stats["n"] else []
+            parts[table] = {str(v): None for v in touched} | {str(r[0]): f"{folder}/{column}={r[0]}" for r in written}
+        publish(spark, root, paths, run_id, parts)
         status = PARTIAL if n_rejected else SUCCESS
         result = LoadResult(table, status, raw_count, int(stats["ins"]), int(stats["upd"]),
-                            n_rejected, paths[table])
+                            n_rejected, folder if partition_by else paths[table])
         append_audit(spark, root, source=source, table=table, status=status, raw=raw_count,
                      inserted=result.inserted, updated=result.updated, rejected=n_rejected,
                      started=started)

@@ -4,6 +4,8 @@ Parquet folders cannot be updated in place, and overwriting a folder that a
 running query reads fails.  Every write therefore goes to a new folder
 ``<root>/<table>/v=<run_id>``; a table becomes visible only when a pointer
 row naming its folder is appended under ``<root>/_published/run=<run_id>``.
+Tables in partitions are published
+by partition, so a load writes only those it touches.
 One pointer may publish several tables together, so readers switch to all
 of them at once; until then they keep reading the previous snapshot.  Run
 ids sort in time order.
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINTERS = "_published"
+POINTER_SCHEMA = "run_id string, tabela string, caminho string, particao string"
 
 
 def new_run_id(now: dt.datetime | None = None) -> str:
@@ -49,24 +52,54 @@ def write_snapshot(df: DataFrame, root: str, table: str, run_id: str,
     return path
 
 
-def publish(spark: SparkSession, root: str, paths: dict[str, str], run_id: str) -> None:
-    """Make the given snapshots current, all together (one pointer file)."""
-    rows = [(run_id, table, path) for table, path in sorted(paths.items())]
-    (spark.createDataFrame(rows, "run_id string, tabela string, caminho string")
+def publish(spark: SparkSession, root: str, paths: dict[str, str], run_id: str,
+            parts: dict[str, dict[str, str | None]] | None = None) -> None:
+    """Make the given snapshots current, all together (one pointer file).
+
+    ``paths`` replaces whole tables.  ``parts`` replaces only the named partitions
+    of a table: value to folder, or to null for a partition that became empty.
+    """
+    rows = [(run_id, table, path, None) for table, path in sorted(paths.items())]
+    rows += [(run_id, table, path, value) for table, folders in sorted((parts or {}).items())
+             for value, path in sorted(folders.items())]
+    (spark.createDataFrame(rows, POINTER_SCHEMA)
      .coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/{POINTERS}/run={run_id}"))
 
 
-def published_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """Current snapshot folder of every published table."""
+def _pointers(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        pointers = spark.read.schema("run_id string, tabela string, caminho string").json(
-            f"{root.rstrip('/')}/{POINTERS}")
+        return spark.read.schema(POINTER_SCHEMA).json(f"{root.rstrip('/')}/{POINTERS}")
     except AnalysisException:
+        return None
+
+
+def published_paths(spark: SparkSession, root: str) -> dict[str, str]:
+    """Folder last published for every table."""
+    pointers = _pointers(spark, root)
+    if pointers is None:
         return {}
     latest = pointers.groupBy("tabela").agg(F.max_by("caminho", "run_id").alias("caminho"))
     return {r.tabela: r.caminho for r in latest.collect()}
 
 
+def published_parts(spark: SparkSession, root: str, table: str) -> dict[str, str] | None:
+    """Current folder of each partition of a table, null if it was last published whole."""
+    pointers = _pointers(spark, root)
+    if pointers is None:
+        return None
+    own = pointers.where(F.col("tabela") == table)
+    whole = own.where("particao IS NULL").agg(F.max("run_id")).first()[0] or ""
+    latest = own.where(F.col("particao").isNotNull() & (F.col("run_id") > whole)).groupBy("particao").agg(
+        F.max_by("caminho", "run_id").alias("caminho")).collect()
+    return {r.particao: r.caminho for r in latest if r.caminho} if latest else None
+
+
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    path = published_paths(spark, root).get(table)
-    return spark.read.parquet(path) if path else None
+    """The current rows of a table; null if it has none yet."""
+    parts = published_parts(spark, root, table)
+    if parts is None:
+        path = published_paths(spark, root).get(table)
+        return spark.read.parquet(path) if path else None
+    if not parts:
+        return None
+    return spark.read.option("basePath", f"{root.rstrip('/')}/{table}").parquet(*sorted(parts.values())).drop("v")

@@ -172,3 +172,21 @@ def test_second_load_updates_and_audits(spark, odd, scratch, job, table, source)
     assert read_published(spark, root, table or one.table).count() == one.inserted
     rows = read_audit(spark, root).collect()
     assert len(rows) == 2 and all(r.status == ("Parcial" if one.rejected else "Sucesso") for r in rows)
+
+
+def test_untouched_partitions_keep_their_files(spark, odd, scratch):
+    from civitas.sources.raw import Tables
+    from civitas.warehouse.snapshots import published_parts
+
+    t, root = Tables(spark, odd), f"{scratch}/wh"
+    loads.run_load_amendments(spark, odd, root)
+    before, fact = published_parts(spark, root, "fato_emenda"), read_published(spark, root, "fato_emenda")
+    year = min(before)
+    t.emendas.where(F.col("ano_loa") == int(year)).write.parquet(f"{scratch}/next/emendas.parquet")
+    t.municipios.write.parquet(f"{scratch}/next/municipios.parquet")
+    loads.run_load_amendments(spark, f"{scratch}/next", root)
+    after = published_parts(spark, root, "fato_emenda")
+    assert before.keys() == after.keys() and len(before) > 1
+    assert {y for y in before if before[y] != after[y]} == {year}
+    again = read_published(spark, root, "fato_emenda")
+    assert again.exceptAll(fact).count() == 0 and fact.exceptAll(again).count() == 0
