@@ -83,13 +83,15 @@ class LanguageModel:
         common = Counter()
         for t in samples.values():
             common.update({c: n / len(t) for c, n in Counter(t).items()})
-        classes = (np.arange(0x110000) % SHARED + OWN_CLASSES).astype(np.uint8)
-        for i, c in enumerate(sorted(common, key=lambda c: (-common[c], c))[:OWN_CLASSES]):
+        # Letters of no sample need one class only; the tables stay as narrow as can be.
+        own, shared = min(len(common), OWN_CLASSES), SHARED if len(common) > OWN_CLASSES else 1
+        classes = (np.arange(0x110000) % shared + own).astype(np.uint8)
+        for i, c in enumerate(sorted(common, key=lambda c: (-common[c], c))[:own]):
             classes[ord(c)] = i
         tables, roots, start = [], [], 0
         for t in samples.values():
             moves = suffix_automaton(classes[np.frombuffer(t.encode("utf-32-le"), np.uint32)].tolist())
-            table = np.full((len(moves), OWN_CLASSES + SHARED), -1, np.int32)
+            table = np.full((len(moves), own + shared), -1, np.int32)
             for state, row in enumerate(moves):
                 table[state, list(row)] = list(row.values())
             known = table[0] >= 0

@@ -9,25 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES
            ) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Cut a batch into runs of rows holding about ``max_bytes`` of text."""
-    texts = batch.column(column).cast(pa.binary()).to_pylist()
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or b"") + 1
-        if size >= max_bytes:
-            yield batch.slice(start, i + 1 - start), texts[start:i + 1]
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield batch.slice(start), texts[start:]
+    texts = batch.column(column).cast(pa.binary())
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
+        if end > start:
+            yield batch.slice(start, end - start), texts.slice(start, end - start).to_pylist()
 
 
 def add_text_columns(df: DataFrame, text: str, fields: list[T.StructField],

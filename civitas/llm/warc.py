@@ -153,7 +153,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_archives(spark, spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
     run = work_dir(spark, "archive_records")
     read_archives(spark, folder).write.parquet(run)
-    number = lambda c: F.regexp_extract(c, r"(\d+)>$", 1).try_cast("long")
+    number = lambda c: F.regexp_extract(c, r"(-?\d+)>$", 1).try_cast("long")
     records = spark.read.parquet(run).withColumn("page_id", number("record_id")).withColumn("refers_to", number("refers_to"))
     # Only responses that something refers to are joined.
     wanted = records.where("refers_to IS NOT NULL").select(F.col("refers_to").alias("page_id")).distinct()
