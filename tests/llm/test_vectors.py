@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from civitas.llm.vectors import near_duplicate_vectors, similar_embeddings
+from civitas.llm.vectors import near_duplicate_vectors, reachable_cells, similar_embeddings, unit_rows
 
 
 def _expected(rows, min_cosine=0.9):
@@ -33,7 +33,7 @@ def test_equals_brute_force(spark, cell_rows):
     rows += [(3000, None), (3001, []), (3002, [0.0] * 16), (3003, [1.0] * 15 + [None]), (3004, [1.0] * 15 + [float("nan")]),
              (3005, [1.0] * 15 + [float("inf")]), (3006, [1e-30 * x for x in rows[5][1]]), (3007, [1e30 * x for x in rows[5][1]])]
     df = spark.createDataFrame([(i, v, "x") for i, v in rows + [(None, rows[0][1])]], "vec_id long, embedding array<float>, node string")
-    got = near_duplicate_vectors(spark, df.repartition(4), cell_vectors=30, cell_rows=cell_rows, probes=99).collect()
+    got = near_duplicate_vectors(spark, df.repartition(4), cell_vectors=30, cell_rows=cell_rows).collect()
     assert len(got) == len(rows) + 1
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got if r.vec_id is not None} == _expected(rows)
 
@@ -45,11 +45,26 @@ def test_no_vectors(spark):
     assert sorted(map(tuple, near_duplicate_vectors(spark, nulls).collect())) == [(1, 0, 1, True), (2, 0, 2, True)]
 
 
-def test_recall_on_the_tables(spark, data_root):
+def test_all_links_over_many_cells(spark):
+    """Pairs up to 25 degrees apart, most of them with a cell border between them."""
+    rng = np.random.default_rng(1)
+    base = rng.normal(size=(600, 8))
+    near = base + rng.normal(size=base.shape) * .3
+    rows = list(enumerate(np.concatenate([base, near]).astype(np.float32).tolist()))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = near_duplicate_vectors(spark, df, cell_vectors=30, cell_rows=100).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == _expected(rows)
+
+
+def test_reach_excludes_far_cells():
+    centres = np.eye(4)
+    home, reach = reachable_cells(unit_rows(np.array([[1, .01, 0, 0], [1, .9, 0, 0]])), centres, 0.9)
+    assert home.tolist() == [0, 0]
+    assert reach.tolist() == [[True, False, False, False], [True, True, False, False]]
+
+
+def test_equals_brute_force_on_the_tables(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
-    want = _expected(rows)
-    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in similar_embeddings(spark, folder).collect()}
-    assert got.keys() == want.keys()
-    assert all(got[i][0] <= want[i][0] for i in want)
-    assert sum(g[0] for g in got.values()) >= 0.99 * sum(w[0] for w in want.values())
+    got = similar_embeddings(spark, folder).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == _expected(rows)
