@@ -8,6 +8,10 @@ message that holds a passage as its own text is its original.  A message answers
 the original of its least nested quote; these replies connect messages to
 conversations, from which the quotes are then removed.
 
+Short passages such as "Yes, please" are said again and again.  They only count
+among messages that are known to belong together, mean the latest message that
+said so, and yield to longer passages quoted at the same level.
+
 Everything is DataFrame operations.  Originals are reduced to one row per
 passage before the join, so a greeting found in every message links no pairs.
 """
@@ -27,6 +31,10 @@ MARKS = r"^(?:[ \t]*>)+"
 ATTRIBUTION = r"^(?:On|Am|Le|El) .*(?:wrote|schrieb|écrit|escribió)\s*:\s*$"
 
 
+#: Passages with fewer characters are short.
+SHORT_CHARS = 20
+
+
 def own_text(text: Column) -> Column:
     """The text without quoted lines, attributions and outer white space."""
     lines = F.filter(F.split(text, "\r?\n"), lambda x: ~x.rlike(MARKS) & ~x.rlike(ATTRIBUTION))
@@ -34,7 +42,7 @@ def own_text(text: Column) -> Column:
 
 
 def passages(messages: DataFrame, keys: Sequence[str], text: str, min_chars: int) -> DataFrame:
-    """One row per passage: ``keys``, quote ``level`` (0 is own text) and ``hash``.
+    """One row per passage: ``keys``, quote ``level`` (0 is own text), ``long`` and ``hash``.
 
     Passages whose words take up fewer than ``min_chars`` characters are left out.
     """
@@ -49,16 +57,17 @@ def passages(messages: DataFrame, keys: Sequence[str], text: str, min_chars: int
     parts = F.transform(F.array_sort(F.collect_list(F.struct("at", "words"))), lambda x: x["words"])
     return (lines.withColumn("passage", number).where("words <> ''").groupBy(*keys, "passage", "level")
             .agg(F.array_join(parts, " ").alias("words")).where(F.length("words") >= min_chars)
-            .select(*keys, "level", F.md5(F.col("words").cast("binary")).alias("hash")))
+            .select(*keys, "level", (F.length("words") >= SHORT_CHARS).alias("long"), F.md5(F.col("words").cast("binary")).alias("hash")))
 
 
 def link_quotations(spark: SparkSession, messages: DataFrame, *, message_id: str = "message_id", sent: str = "sent",
-                    text: str = "text", within: Sequence[str] = (), min_chars: int = 20) -> DataFrame:
+                    text: str = "text", within: Sequence[str] = (), min_chars: int | None = None) -> DataFrame:
     """Add to every message what it answers, and take its quotes out.
 
     ``message_id`` is an integer and ``sent`` anything that orders messages in time.
     ``within`` names columns, such as a mailing list or subject, that a quote and
-    its original share.  ``text`` is rewritten to the message's own words; new
+    its original share.  Passages under ``min_chars`` characters link nothing; by
+    default that is none with ``within`` and the short ones without.  ``text`` is rewritten to the message's own words; new
     columns are ``reply_to`` (a message id, null for a conversation's start) and
     ``conversation_id`` (the smallest message id in it); they replace input columns
     of these names.  Rows come in conversation order, each after what it answers.
@@ -69,17 +78,26 @@ def link_quotations(spark: SparkSession, messages: DataFrame, *, message_id: str
     null.  A message without an id or time is a conversation by itself.
     """
     run = work_dir(spark, "quotations")
+    if min_chars is None:
+        min_chars = 1 if within else SHORT_CHARS
     scope = [f"within_{i}" for i in range(len(within))]
     known = messages.where(F.col(message_id).isNotNull() & F.col(sent).isNotNull()).select(
         F.col(message_id).cast("long").alias("message"), F.col(sent).alias("time"), F.col(text).alias("text"),
         *[F.col(c).alias(s) for c, s in zip(within, scope)]).dropDuplicates(["message"])
     passages(known, ["message", "time", *scope], "text", min_chars).write.parquet(f"{run}/passages")
     found = spark.read.parquet(f"{run}/passages")
-    (found.where("level = 0").groupBy(*scope, "hash").agg(F.min(F.struct("time", "message")).alias("original"))
+    (found.where("level = 0 AND long").groupBy(*scope, "hash").agg(F.min(F.struct("time", "message")).alias("original"))
      .write.parquet(f"{run}/originals"))
     originals = spark.read.parquet(f"{run}/originals")
-    quotes = found.where("level > 0").join(originals, [*scope, "hash"]).where("original.time < time")
-    (quotes.groupBy("message").agg(F.max(F.struct(-F.col("level"), "original")).alias("best"))
+    quotes = found.where("level > 0 AND long").join(originals, [*scope, "hash"]).where("original.time < time")
+    # Quotes come before own texts of the same time, so they only see older ones.
+    earlier = Window.partitionBy(*scope, "hash").orderBy("time", F.col("level") == 0, "message").rowsBetween(
+        Window.unboundedPreceding, 0)
+    said = F.last(F.when(F.col("level") == 0, F.struct("time", "message")), ignorenulls=True).over(earlier)
+    short = found.where("NOT long").withColumn("original", said).where("level > 0 AND original IS NOT NULL")
+    columns = ["message", "level", "long", "original"]
+    (quotes.select(columns).union(short.select(columns)).groupBy("message")
+     .agg(F.max(F.struct(-F.col("level"), "long", "original")).alias("best"))
      .select(F.col("message").alias("answer"), F.col("best.original.message").alias("answered"))
      .write.parquet(f"{run}/replies"))
     replies = spark.read.parquet(f"{run}/replies")

@@ -43,5 +43,20 @@ def test_without_scope_the_first_holder_is_the_original(spark, mails):
     assert links[16] == 10
 
 
+def test_replies_to_short_messages(spark):
+    # Made-up chat for this test.
+    chat = [(1, 1, "c", "Tea?"), (2, 2, "c", "Yes, please.\n> Tea?"),
+            (3, 3, "c", "Would you like some sugar in it as well?\n> Yes, please.\n>> Tea?"),
+            (4, 4, "c", "Yes, please.\n> Would you like some sugar in it as well?\n>> Yes, please."),
+            (5, 5, "c", "Here you are.\n> Yes, please.\n>> Would you like some sugar in it as well?"),
+            (6, 6, "d", "> Yes, please.\nWhat was that about?"),
+            (7, 7, "c", "It was good.\n> Yes, please.\n>\n> Would you like some sugar in it as well?")]
+    df = spark.createDataFrame(chat, "message_id long, sent int, chat string, text string")
+    links = {r.message_id: (r.reply_to, r.conversation_id) for r in link_quotations(spark, df, within=["chat"]).collect()}
+    assert links == {1: (None, 1), 2: (1, 1), 3: (2, 1), 4: (3, 1), 5: (4, 1), 6: (None, 6), 7: (3, 1)}
+    everywhere = {r.message_id: r.reply_to for r in link_quotations(spark, df).collect()}
+    assert everywhere == {1: None, 2: None, 3: None, 4: 3, 5: 3, 6: None, 7: 3}
+
+
 def test_empty_table(spark, mails):
     assert link_quotations(spark, mails.limit(0)).count() == 0
