@@ -36,7 +36,7 @@ PATTERN = re.compile(r"""
   | (?P<phone>(?<![\w+(])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w))
 """, re.X | re.A)
 #: A text without any of these holds nothing that the pattern finds.
-HINT = re.compile(rb"[0-9@]")
+HINT = re.compile(rb"[0-9@]|AKIA")
 
 
 class Permutation:
