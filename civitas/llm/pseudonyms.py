@@ -38,6 +38,33 @@ PATTERN = re.compile(r"""
 #: A text without any of these holds nothing that the pattern finds.
 HINT = re.compile(rb"[0-9@]|AKIA")
 
+#: Groups in which cards are usually printed.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
+CARD_RUN = re.compile(r"\d+(?:[ -]\d+){0,18}(?!\w)", re.A)
+#: Phones that show their own end: three, three and four digits, or a space after hyphens or dots.
+PHONE_OWN = re.compile(r"(?:\+1[ .-]?)?(?:\(\d{3}\)|(?<=[1 .-])\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)", re.A)
+PHONE_JOINED = re.compile(r"(?:\+\d{1,3}[ .-]?)?(?:\(\d+\)[ .-]?)?[\d ]*\d(?:[.-]\d+)+(?= )", re.A)
+
+
+def card_ends(text: str, start: int) -> tuple[list[int], list[int]]:
+    """Where a card that starts here can end: in usual groups, and in up to five others (longest first)."""
+    usual, other, sizes = [], [], []
+    run = CARD_RUN.match(text, start)
+    for group in re.finditer(r"\d+", run[0] if run else "", re.A):
+        sizes.append(len(group[0]))
+        if sum(sizes) > 19 or len(sizes) > 5:
+            break
+        if sum(sizes) >= 13:
+            (usual if len(sizes) == 1 or tuple(sizes) in CARD_GROUPS else other).append(start + group.end())
+    return usual, other[::-1]
+
+
+def phone_ends(value: str) -> list[int]:
+    """Where a phone can end: at its own grouping, then from long to short."""
+    own = [m.end() for m in (PHONE_OWN.match(value), PHONE_JOINED.match(value))
+           if m and len(re.sub(r"^\+\d{1,3}(?!\d)|\D", "", m[0])) >= 9]
+    return own + [len(value)] + [m.start() for m in re.finditer(r"(?<=\d)[ .-](?=\d)", value)][::-1]
+
 
 class Permutation:
     """A keyed permutation of the numbers below any size, and its inverse."""
@@ -145,18 +172,37 @@ class Pseudonyms:
         fresh = iter(new)
         return re.sub(r"\d", lambda _: next(fresh), value)
 
+    def _first_valid(self, match: re.Match) -> tuple[int, str] | None:
+        """End and pseudonym of the value that starts where the match does.
+
+        Cards and phones may have other numbers next to them, which the match then includes.
+        """
+        kind, text, start = match.lastgroup, match.string, match.start()
+        valid = lambda ends, at=start: next(((end, new) for end in ends if (new := self.replace(kind, text[at:end])) is not None), None)
+        if kind == "phone":
+            return valid([start + end for end in phone_ends(match[0])])
+        if kind != "card":
+            return valid([match.end()])
+        usual, other = card_ends(text, start)
+        if found := valid(usual):
+            return found
+        # A card in usual groups that starts later goes before a chance hit here.
+        if any(valid(card_ends(text, start + m.end())[0], start + m.end()) for m in re.finditer("[ -]", match[0])):
+            return None
+        return valid([match.end(), *other])
+
     def rewrite(self, text: str) -> tuple[str, Counter]:
         """The text with pseudonyms, and how many values of each kind were replaced."""
         found: Counter = Counter()
-
-        def one(match: re.Match) -> str:
-            new = self.replace(match.lastgroup, match[0])
-            if new is None:
-                return match[0]
-            found[match.lastgroup] += 1
-            return new
-
-        return PATTERN.sub(one, text), found
+        out, done, at = [], 0, 0
+        while match := PATTERN.search(text, at):
+            if value := self._first_valid(match):
+                out += [text[done:match.start()], value[1]]
+                done = at = value[0]
+                found[match.lastgroup] += 1
+            else:
+                at = match.start() + 1 if match.lastgroup in ("card", "phone") else match.end()
+        return "".join([*out, text[done:]]), found
 
 
 @lru_cache(4)
