@@ -39,12 +39,13 @@ def resolve_revisits(records: DataFrame, min_bytes: int) -> DataFrame:
 
     ``records`` has ``record_id``, ``digest`` and ``bytes``.  Among records with one
     digest and at least ``min_bytes``, all but that with the largest id revisit
-    it.  Returns ``record_id`` and ``refers_to`` of the revisits.
+    it.  Returns ``record_id``, ``digest`` and ``refers_to`` of the revisits; an id
+    may occur with several payloads.
     """
     large = records.where(F.col("bytes") >= min_bytes)
     originals = (large.groupBy("digest").agg(F.max("record_id").alias("refers_to"), F.min("record_id").alias("first"))
                  .where("first < refers_to").select("digest", "refers_to"))
-    return large.join(originals, "digest").where("record_id <> refers_to").select("record_id", "refers_to")
+    return large.join(originals, "digest").where("record_id <> refers_to").select("record_id", "digest", "refers_to")
 
 
 def _header(*fields: tuple[str, object]):
@@ -86,7 +87,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, *, page_i
         ("Content-Type", F.lit("text/html; charset=utf-8")),
         ("Content-Length", F.octet_length(stored).cast("string"))), stored)
     per_file = max(1, int(file_bytes * (n or 1) // max(total or 1, 1)))
-    (rows.join(revisits.hint("shuffle_hash"), "record_id", "left").select(record.alias("value"))
+    (rows.join(revisits.hint("shuffle_hash"), ["record_id", "digest"], "left").select(record.alias("value"))
      .write.option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", per_file).text(folder))
 
 
@@ -158,7 +159,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Only responses that something refers to are joined.
     wanted = records.where("refers_to IS NOT NULL").select(F.col("refers_to").alias("page_id")).distinct()
     originals = (records.where("record_type = 'response'").join(wanted, "page_id", "left_semi")
-                 .select(F.col("page_id").alias("original"), F.col("content_length").alias("original_bytes")))
-    return (records.join(originals, F.col("refers_to") == F.col("original"), "left")
+                 .select(F.col("page_id").alias("original"), F.col("payload_digest").alias("original_digest"),
+                         F.col("content_length").alias("original_bytes")).distinct())
+    return (records.join(originals, (F.col("refers_to") == F.col("original")) & (F.col("payload_digest") == F.col("original_digest")), "left")
             .select("page_id", F.coalesce("original_bytes", "content_length").alias("payload_bytes"), "payload_digest",
                     "record_type", "refers_to", "payload_matches"))

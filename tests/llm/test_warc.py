@@ -27,6 +27,16 @@ def test_archives_round_trip(spark):
     assert spark.read.format("binaryFile").load(folder).count() > 3
 
 
+def test_page_captured_with_two_payloads(spark):
+    shared, single = "a" * 1000, "b" * 1000
+    pages = spark.createDataFrame([(1, "u", shared), (1, "u", single), (2, "u", shared)], "page_id long, url string, html string")
+    folder = work_dir(spark, "warc-twice")
+    write_archives(spark, pages, folder)
+    rows = read_archives(spark, folder, with_payload=True).collect()
+    assert sorted(r.record_type for r in rows) == ["response", "response", "revisit"]
+    assert {bytes(r.payload).decode() for r in rows if r.payload} == {shared, single}
+
+
 def test_empty_table(spark):
     folder = work_dir(spark, "warc-empty")
     write_archives(spark, spark.createDataFrame([], "page_id long, url string, html string"), folder)
