@@ -101,6 +101,7 @@ def _meet(rows: DataFrame, anchors: DataFrame, n_rows: int, n_anchors: int, scal
     ``choose`` gets a matrix of scores, one line per anchor, a mask of the pairs
     that share a label, and what the column ``scores`` says of the anchors.
     """
+    at_once = SCORES
     blocks, ranges = max(-(-n_anchors // ANCHOR_BLOCK), 1), max(-(-n_rows // ROW_BLOCK), 1)
 
     def part(count: int) -> Column:
@@ -123,7 +124,7 @@ def _meet(rows: DataFrame, anchors: DataFrame, n_rows: int, n_anchors: int, scal
                 continue
             anchor_rows, wanted = questions[length]
             ids, labels = all_rows["id"].to_numpy(), all_rows["label"].to_numpy()
-            step = max(SCORES // len(ids), 1)
+            step = max(at_once // len(ids), 1)
             for start in range(0, len(wanted), step):
                 few = anchor_rows.slice(start, step)
                 names = few["id"].to_numpy()
