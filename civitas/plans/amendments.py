@@ -319,6 +319,8 @@ def run_upsert_amendments(spark: SparkSession, tables_dir: str, root: str,
     """Load the extracts before ``cutoff`` as the amendment state, then merge
     the extracts from ``cutoff`` on into it by key.
 
+    The state is stored in buckets by key; a merge writes only those it touches.
+
     Returns the two :class:`~civitas.warehouse.loader.LoadResult` objects;
     the second reports the inserted and updated keys of the merge.  Written
     rows carry ``created_at`` (kept from the first load of the key) and
@@ -333,5 +335,5 @@ def run_upsert_amendments(spark: SparkSession, tables_dir: str, root: str,
     for part in (e.where(F.col("data_carga") < cut), e.where(F.col("data_carga") >= cut)):
         results.append(run_load(spark, root=root, table="emendas_estado", source="P04", raw=part,
                                 accepted=current_amendment_lines(part), rejected=None,
-                                keys=AMENDMENT_LINE_KEY, run_ts=ts, stamp=True))
+                                keys=AMENDMENT_LINE_KEY, run_ts=ts, stamp=True, bucketed=True))
     return tuple(results)

@@ -7,12 +7,13 @@ the extract date, so path order is arrival order).  Because "latest extract
 wins" is associative, merging several files at once gives the same state as
 merging them one by one; each file still gets its own audit row.
 
+Lines, facts and rejects are stored in buckets by line, and a merge writes only
+the buckets that its files touch.
+
 A run may stop after ``max_files`` files (or fail); the next run picks up
 exactly the files not yet loaded, and the final state equals an
-uninterrupted load.  The published state advances only after the snapshot
-is written, and the audit rows are appended after publishing, so a crash in
-between makes the next run reload those files into the same state and audit
-them once.
+uninterrupted load.  The audit rows are published in the same step as the data,
+so a file is never loaded without being logged, or logged without being loaded.
 """
 
 from __future__ import annotations
@@ -20,29 +21,21 @@ from __future__ import annotations
 import re
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.plans.current import current_amendment_lines
+from civitas.operators.merge import assign_surrogate_ids
+from civitas.plans.current import AMENDMENT_LINE_KEY, current_amendment_lines
 from civitas.plans.loads import conform_amendments
+from civitas.session import work_dir
 from civitas.sources.files import SOURCE_FILE, due_files, fingerprint_files, relative_path
 from civitas.sources.raw import RAW_SCHEMAS
-from civitas.warehouse.audit import AUDIT_SCHEMA, AUDIT_TABLE, SUCCESS, read_audit
-from civitas.warehouse.snapshots import new_run_id, publish, read_published, write_snapshot
+from civitas.warehouse.audit import SUCCESS, audit_row, read_audit
+from civitas.warehouse.snapshots import AUDIT_SCHEMA, BucketedTable, new_run_id, publish
 
 LINES, FACT = "emendas_linhas", "fato_emenda"
 
 
-def _audit_or_none(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        audit = read_audit(spark, root)
-        audit.limit(1).collect()
-        return audit
-    except AnalysisException:
-        return None
-
-
 def _require_empty(spark: SparkSession, folder: str, unread: list[str]) -> None:
     """Fail if a due file that gave no rows does hold some."""
     if unread:
@@ -64,37 +57,40 @@ def load_amendment_backlog(spark: SparkSession, landing_dir: str, root: str,
     selected by the ``_metadata.file_path`` column.
     """
     landed = landed if landed is not None else fingerprint_files(spark, landing_dir)
-    due = due_files(landed, _audit_or_none(spark, root)).orderBy("caminho")
-    # The list of due files is metadata: one small row per file.
-    files = [(r.caminho, r.sha256) for r in due.select("caminho", "sha256").collect()]
-    if max_files is not None:
-        files = files[:max_files]
+    folder = work_dir(spark, "backlog")
+    due_files(landed, read_audit(spark, root)).select("caminho", "sha256").write.parquet(f"{folder}/due")
+    due = spark.read.parquet(f"{folder}/due")
+    assign_surrogate_ids(spark, due, "caminho", id_col="ordem").join(due, "caminho").write.parquet(f"{folder}/queue")
+    queue = spark.read.parquet(f"{folder}/queue")
+    files = queue.count() if max_files is None else min(queue.count(), max_files)
     extracts = (spark.read.schema(RAW_SCHEMAS["emendas"]).option("recursiveFileLookup", "true")
                 .parquet(landing_dir)
-                .withColumn("__file", relative_path(SOURCE_FILE, landing_dir)))
-    for i in range(0, len(files), files_per_merge):
-        chunk = files[i:i + files_per_merge]
+                .withColumn("caminho", relative_path(SOURCE_FILE, landing_dir)))
+    lines = BucketedTable(spark, root, LINES, AMENDMENT_LINE_KEY)
+    fact, refused = (BucketedTable(spark, root, name, AMENDMENT_LINE_KEY, beside=lines) for name in (FACT, f"{FACT}_rejeitados"))
+    for first in range(1, files + 1, files_per_merge):
         started = time.time()
-        tagged = extracts.where(F.col("__file").isin([path for path, _ in chunk]))
-        counts = {r["__file"]: r["count"] for r in tagged.groupBy("__file").count().collect()}
-        _require_empty(spark, landing_dir, [path for path, _ in chunk if path not in counts])
-        rows = tagged.drop("__file")
-        previous = read_published(spark, root, LINES)
+        last = min(first + files_per_merge - 1, files)
+        chunk = queue.where(F.col("ordem").between(first, last))
+        # At most ``files_per_merge`` names.
+        tagged = extracts.join(F.broadcast(chunk.select("caminho")), "caminho")
+        counts = tagged.groupBy("caminho").agg(F.count("*").cast("int").alias("linhas"))
+        counts.write.parquet(f"{folder}/counts-{first}")
+        logged = chunk.join(spark.read.parquet(f"{folder}/counts-{first}"), "caminho", "left")
+        _require_empty(spark, landing_dir, [r.caminho for r in logged.where("linhas IS NULL").collect()])
+
+        run_id, rows = new_run_id(), tagged.drop("caminho")
+        touched = lines.touched(rows)
+        previous = lines.read(touched)
         merged = current_amendment_lines(rows if previous is None else previous.unionByName(rows))
-        run_id = new_run_id()
-        lines_path = write_snapshot(merged, root, LINES, run_id)
-        accepted, rejected = conform_amendments(spark.read.parquet(lines_path), municipios)
-        paths = {LINES: lines_path, FACT: write_snapshot(accepted, root, FACT, run_id),
-                 f"{FACT}_rejeitados": write_snapshot(rejected, root, f"{FACT}_rejeitados", run_id)}
-        publish(spark, root, paths, run_id)
-        now = int(time.time() * 1_000_000)
-        seconds = int(round(time.time() - started))
-        audit_rows = []
-        for j, (path, digest) in enumerate(chunk):
-            raw = counts.get(path, 0)
-            audit_rows.append((now + j, "P04", FACT, None, path, digest, raw, None, None, None,
-                               seconds, SUCCESS, None, None))
-        (spark.createDataFrame(audit_rows, AUDIT_SCHEMA)
-         .withColumn("executado_em", F.current_timestamp().cast("timestamp_ntz"))
-         .coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{AUDIT_TABLE}"))
-    return len(files)
+        parts = {LINES: lines.write(merged, touched, run_id)}
+        accepted, rejected = conform_amendments(lines.written(run_id), municipios)
+        parts[FACT] = fact.write(accepted, touched, run_id)
+        parts[f"{FACT}_rejeitados"] = refused.write(rejected, touched, run_id)
+        columns = [c.split() for c in AUDIT_SCHEMA.split(", ")]
+        common = dict(zip([name for name, _ in columns], audit_row(source="P04", table=FACT, status=SUCCESS, started=started)))
+        per_file = {"id": F.lit(common["id"]) + F.col("ordem"), "arquivo_origem": F.col("caminho"),
+                    "hash_arquivo": F.col("sha256"), "registros_brutos": F.coalesce("linhas", F.lit(0))}
+        audit = logged.select(*[per_file.get(name, F.lit(common[name])).cast(kind).alias(name) for name, kind in columns])
+        publish(spark, root, {}, run_id, parts, audit)
+    return files

@@ -66,10 +66,10 @@ def party_vote_swing(spark: SparkSession, tables_dir: str) -> DataFrame:
              .withColumn("ano_anterior", F.lag("ano_eleicao").over(order)).withColumn("antes", F.lag("todos").over(order)))
     shares = votes.join(races, race).withColumn(
         "participacao", F.when(F.col("todos") != 0, F.col("votos").cast("double") / F.col("todos")))
+    shares = shares.withColumn("sigla", F.coalesce(F.concat(F.lit("="), "sigla_partido"), F.lit("")))  # blank is not missing
     earlier = shares.select("codigo_ibge", "codigo_cargo", F.col("ano_eleicao").alias("ano_anterior"),
-                            F.coalesce("sigla_partido", F.lit("")).alias("sigla"), F.col("participacao").alias("anterior"))
-    joined = shares.withColumn("sigla", F.coalesce("sigla_partido", F.lit(""))).join(
-        earlier, ["codigo_ibge", "codigo_cargo", "ano_anterior", "sigla"], "left")
+                            "sigla", F.col("participacao").alias("anterior"))
+    joined = shares.join(earlier, ["codigo_ibge", "codigo_cargo", "ano_anterior", "sigla"], "left")
     swing = F.when(F.col("antes") != 0, F.col("participacao") - F.coalesce("anterior", F.lit(0.0)))
     return joined.select(*race, "sigla_partido", "votos", "participacao", "ano_anterior", swing.alias("variacao"))
 
@@ -116,11 +116,14 @@ def load_mandates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_load_mandates(spark: SparkSession, tables_dir: str, root: str):
-    """Merge the terms of office into ``hist_mandato`` and append an audit row."""
+    """Replace ``hist_mandato`` by the terms that follow from all candidacies.
+
+    A term goes when its candidacy is restated as not elected.
+    """
     from civitas.warehouse.loader import run_load
 
     return run_load(spark, root=root, table="hist_mandato", source="E01", raw=Tables(spark, tables_dir).candidaturas,
-                    accepted=load_mandates(spark, tables_dir), rejected=None, keys=["sq_candidato"])
+                    accepted=load_mandates(spark, tables_dir), rejected=None, keys=["sq_candidato"], replace_all=True)
 
 
 def municipality_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:

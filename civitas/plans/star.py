@@ -23,7 +23,7 @@ from civitas.plans.memberships import load_party_memberships, person_entity_reso
 from civitas.plans.people import PERSON_ATTRIBUTES, candidacy_records, voters_by_name
 from civitas.session import work_dir
 from civitas.sources.raw import Tables
-from civitas.warehouse.audit import PARTIAL, SUCCESS, append_audit, read_audit
+from civitas.warehouse.audit import PARTIAL, SUCCESS, audit_frame, audit_row, log_failure, read_audit
 from civitas.warehouse.conform import apply_defaults, conform_types, enforce_constraints
 from civitas.warehouse.dimensions import seed_frames
 from civitas.warehouse.rules import run_warehouse_suite
@@ -77,7 +77,7 @@ class StarBuild:
         tagged = self.spark.read.parquet(f"{self.scratch}/{table}")
         accepted, rejected = tagged.where(F.size("motivos") == 0), tagged.where(F.size("motivos") > 0)
         self.paths[table] = write_snapshot(accepted.select(*TABLES[table].column_names), self.root, table, self.run_id)
-        write_snapshot(rejected, self.root, f"{table}_rejeitados", self.run_id)
+        self.paths[f"{table}_rejeitados"] = write_snapshot(rejected, self.root, f"{table}_rejeitados", self.run_id)
         if table in REPORT:
             column = REPORT[table][1]
             total = F.sum(F.when(F.size("motivos") == 0, F.col(column).cast("decimal(28,3)"))) if column else F.lit(None)
@@ -87,19 +87,30 @@ class StarBuild:
         return accepted.drop("motivos")
 
     def finish(self) -> DataFrame:
-        """Publish everything, log one audit row per table and report the totals."""
-        publish(self.spark, self.root, self.paths, self.run_id)
-        for table, n, _, refused, started in self.stats:
-            append_audit(self.spark, self.root, source=REPORT[table][0], table=table, status=PARTIAL if refused else SUCCESS,
-                         raw=n + refused, inserted=n, updated=0, rejected=refused, started=started)
+        """Publish everything with one audit row per table, and report the totals."""
+        rows = [audit_row(source=REPORT[table][0], table=table, status=PARTIAL if refused else SUCCESS, raw=n + refused,
+                          inserted=n, updated=0, rejected=refused, started=started)
+                for table, n, _, refused, started in self.stats]
+        rows = [(row[0] + number, *row[1:]) for number, row in enumerate(rows)]  # ids of one moment differ
+        publish(self.spark, self.root, self.paths, self.run_id, audit=audit_frame(self.spark, *rows))
         return self.spark.createDataFrame([s[:3] for s in self.stats], "tabela string, linhas bigint, total decimal(38,3)")
 
 
 def run_build_warehouse(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Build the star schema under ``root``; returns rows and control total per table.
 
-    Running it again on the same input gives the same tables and ids.
+    Running it again on the same input gives the same tables and ids.  A build
+    that breaks off publishes nothing and logs the failure.
     """
+    started = time.time()
+    try:
+        return _build(spark, tables_dir, root)
+    except Exception as error:
+        log_failure(spark, root, source="G03", table="warehouse", started=started, error=error)
+        raise
+
+
+def _build(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     t, build = Tables(spark, tables_dir), StarBuild(spark, root)
     seeds = {name: build.add(name, rows) for name, rows in seed_frames(spark).items()}
     build.municipalities = build.add("dim_municipio", loads.load_municipalities(spark, tables_dir))

@@ -1,20 +1,14 @@
 """Streaming maintenance of amendment lines and the amendment summary.
 
 Daily extract files land in a folder and are read with Structured
-Streaming (file source, offsets checkpointed).  Each micro-batch is merged
-by ``foreachBatch``:
-
-1. the batch is reduced to its latest row per amendment line;
-2. merged with the published current lines: for every line the row with the
-   latest ``data_carga`` wins, so a late row carrying an older extract never
-   replaces a newer one and a repeated row changes nothing;
-3. the summary per (municipality, budget year) is recomputed only for the
-   groups the changed lines left or entered, so a restated line replaces its
-   earlier contribution instead of adding to it;
-4. both new versions are written and published together under a version
-   named by the micro-batch id and a fresh suffix, so a batch whose first
-   attempt broke off before publishing is written again beside its remains.
-
+Streaming (file source, offsets checkpointed).  ``foreachBatch`` hands each
+micro-batch to :class:`civitas.plans.upkeep.AmendmentUpkeep`, which writes
+only the buckets that the batch touches.  For every line the row with the
+latest ``data_carga`` wins, so a late row carrying an older extract never
+replaces a newer one and a repeated row changes nothing.
+
+Versions are named by the micro-batch id and a fresh suffix.  A batch whose
+first attempt broke off before publishing is written again beside its remains.
 A micro-batch whose id is already published is skipped, so a batch replayed
 after a failure (Spark replays the last uncommitted one) is applied once.
 The stream can be stopped at any point and restarted on the same
@@ -28,17 +22,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.plans.current import AMENDMENT_LINE_KEY, current_amendment_lines
-from civitas.plans.marts import summarize_amendments
-from civitas.sources.raw import RAW_SCHEMAS, Tables
+from civitas.plans.upkeep import LINE_COLUMNS, AmendmentUpkeep
 from civitas.session import work_dir
-from civitas.warehouse.snapshots import publish, published_paths, write_snapshot
-
-LINES, TOTALS = "current_lines", "amendment_totals"
-GROUP = ["codigo_ibge", "ano_loa"]
-STATE_COLUMNS = ["numero_emenda", "localidade_gasto", "ano_loa", "tipo_emenda", "codigo_autor",
-                 "codigo_ibge", "codigo_uf", "valor_empenhado", "valor_pago", "situacao",
-                 "data_carga"]
+from civitas.sources.raw import RAW_SCHEMAS, Tables
+from civitas.warehouse.snapshots import read_log
 
 
 def _version(batch_id: int) -> str:
@@ -47,10 +34,9 @@ def _version(batch_id: int) -> str:
 
 def _published_batches(spark: SparkSession, root: str) -> int:
     """Highest micro-batch id already published, -1 if none."""
-    paths = published_paths(spark, root)
-    if LINES not in paths:
-        return -1
-    return int(paths[LINES].rsplit("batch-", 1)[1].split("-")[0])
+    log = read_log(spark, root)
+    last = log and log.where("run_id LIKE 'batch-%'").agg(F.max("run_id")).first()[0]
+    return int(last.split("-")[1]) if last else -1
 
 
 class AmendmentStream:
@@ -64,7 +50,7 @@ class AmendmentStream:
         self.landing_dir = landing_dir
         self.state_root = state_root
         self.checkpoint = checkpoint
-        self.municipios = municipios.select("codigo_ibge")
+        self.municipios = municipios
         self.file_glob = file_glob
         self.max_files = max_files_per_trigger
 
@@ -74,40 +60,12 @@ class AmendmentStream:
                   .option("recursiveFileLookup", "true"))
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(self.landing_dir).select(*STATE_COLUMNS)
+        return reader.parquet(self.landing_dir).select(*LINE_COLUMNS)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id <= _published_batches(spark, self.state_root):
-            return
-        paths = published_paths(spark, self.state_root)
-        incoming = current_amendment_lines(batch)
-        if LINES in paths:
-            previous = spark.read.parquet(paths[LINES])
-            merged = current_amendment_lines(previous.unionByName(incoming))
-            # Lines whose winning row changed, and the groups they leave.
-            changed = merged.join(previous, [*AMENDMENT_LINE_KEY, "data_carga"], "left_anti")
-            old_groups = previous.join(changed.select(*AMENDMENT_LINE_KEY), AMENDMENT_LINE_KEY,
-                                       "left_semi").select(*GROUP)
-        else:
-            previous, merged, changed = None, incoming, incoming
-            old_groups = None
-        version = _version(batch_id)
-        new_paths = {LINES: write_snapshot(merged, self.state_root, LINES, version)}
-        merged = spark.read.parquet(new_paths[LINES])
-        affected = changed.select(*GROUP)
-        if old_groups is not None:
-            affected = affected.unionByName(old_groups)
-        affected = affected.distinct()
-        recomputed = summarize_amendments(
-            merged.join(affected, GROUP, "left_semi"), self.municipios)
-        if TOTALS in paths:
-            kept = spark.read.parquet(paths[TOTALS]).join(affected, GROUP, "left_anti")
-            totals = kept.unionByName(recomputed.select(*kept.columns))
-        else:
-            totals = recomputed
-        new_paths[TOTALS] = write_snapshot(totals, self.state_root, TOTALS, version)
-        publish(spark, self.state_root, new_paths, version)
+        if batch_id > _published_batches(spark, self.state_root):
+            AmendmentUpkeep(spark, self.state_root, self.municipios).apply(batch, _version(batch_id))
 
     def run_available(self) -> None:
         """Process every file landed so far, then stop (restartable)."""
@@ -117,10 +75,10 @@ class AmendmentStream:
         query.awaitTermination()
 
     def lines(self) -> DataFrame:
-        return self.spark.read.parquet(published_paths(self.spark, self.state_root)[LINES])
+        return AmendmentUpkeep(self.spark, self.state_root, self.municipios).lines.read()
 
     def totals(self) -> DataFrame:
-        return self.spark.read.parquet(published_paths(self.spark, self.state_root)[TOTALS])
+        return AmendmentUpkeep(self.spark, self.state_root, self.municipios).totals.read()
 
 
 def _stream_tables(spark: SparkSession, tables_dir: str) -> AmendmentStream:

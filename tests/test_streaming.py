@@ -65,7 +65,7 @@ def test_replayed_micro_batch_is_applied_once(spark, odd, scratch):
 def test_batch_that_broke_off_before_publishing_is_written_again(spark, odd, scratch, monkeypatch):
     import pytest
 
-    from civitas.streaming import amendments
+    from civitas.plans import upkeep
 
     emendas, munis = Tables(spark, odd).emendas, Tables(spark, odd).municipios
     emendas.write.parquet(f"{scratch}/landing")
@@ -75,7 +75,7 @@ def test_batch_that_broke_off_before_publishing_is_written_again(spark, odd, scr
         raise RuntimeError("stopped before publishing")
 
     with monkeypatch.context() as patch:
-        patch.setattr(amendments, "publish", stop)
+        patch.setattr(upkeep, "publish", stop)
         with pytest.raises(Exception, match="stopped before publishing"):
             stream().run_available()
     stream().run_available()
