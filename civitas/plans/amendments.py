@@ -203,13 +203,17 @@ def latest_as_of(facts: DataFrame, key: str, fact_year: str, history: DataFrame,
 
 
 def amendments_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid value per inhabitant of every municipality and budget year."""
+    t = Tables(spark, tables_dir)
+    return paid_per_inhabitant(build_amendments_by_municipality(t.emendas, t.municipios), t.demografia)
+
+
+def paid_per_inhabitant(summary: DataFrame, demografia: DataFrame) -> DataFrame:
     """Paid value per inhabitant with the latest population known for the
     budget year: the population row of the latest year not after the budget
     year (ties by later load, then source), found by an as-of join."""
-    t = Tables(spark, tables_dir)
-    summary = build_amendments_by_municipality(t.emendas, t.municipios).select(
-        "codigo_ibge", "ano_loa", "total_pago")
-    pop = current_demography(t.demografia.select(
+    summary = summary.select("codigo_ibge", "ano_loa", "total_pago")
+    pop = current_demography(demografia.select(
         "codigo_ibge", "ano_referencia", "fonte_dado", "populacao_total", "data_carga")).where(
         F.col("populacao_total").isNotNull())
     per_year = latest_rows(pop, ["codigo_ibge", "ano_referencia"], [

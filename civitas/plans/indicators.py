@@ -93,9 +93,13 @@ def demographic_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fiscal_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicators of every municipality's current yearly accounts."""
+    return indicators_of_accounts(current_finances(Tables(spark, tables_dir).financas))
+
+
+def indicators_of_accounts(f: DataFrame) -> DataFrame:
     """Per-head revenue and spending, spending shares and the flag for
     personnel spending above 54% (of current revenue, the available base)."""
-    f = current_finances(Tables(spark, tables_dir).financas)
     pct_pessoal = ratio(F.col("despesa_pessoal"), F.col("receita_corrente"), "decimal(7,2)", 100)
     return f.select(
         "codigo_ibge", "ano",

@@ -1,6 +1,5 @@
 """Extract, transform, load as plain DataFrame functions, plus the folder
-conventions of the landing zone and the layered (staging, intermediate,
-mart) view of the raw tables."""
+conventions of the landing zone."""
 
 from __future__ import annotations
 
@@ -11,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.sources.raw import RAW_SCHEMAS, Tables
 
 
 @dataclass
@@ -79,29 +77,3 @@ class LandingZone:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.processed_dir)
         return self.processed_dir
-
-
-def register_layers(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Register the raw tables as staging views ``stg_<table>`` (declared
-    schema) and the current-version intermediates as ``int_<name>`` views;
-    marts are written by :func:`civitas.plans.marts.refresh_marts`.  Views
-    are lazy: a query over them is planned as one Spark plan."""
-    from civitas.plans import current
-
-    t = Tables(spark, tables_dir)
-    names = []
-    for name in RAW_SCHEMAS:
-        t[name].createOrReplaceTempView(f"stg_{name}")
-        names.append(f"stg_{name}")
-    intermediates = {
-        "int_linhas_emenda": current.current_amendment_lines(t.emendas),
-        "int_candidaturas": current.preferred_candidacies(t.candidaturas),
-        "int_votacao": current.current_votes(t.votacao),
-        "int_demografia": current.current_demography(t.demografia),
-        "int_financas": current.current_finances(t.financas),
-        "int_obras": current.current_works(t.obras),
-    }
-    for name, df in intermediates.items():
-        df.createOrReplaceTempView(name)
-        names.append(name)
-    return names

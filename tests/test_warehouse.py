@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civitas.warehouse.conform import apply_defaults, conform_types, enforce_constraints
 from civitas.warehouse.dimensions import calendar_dim, insert_absent, seed_dimensions
-from civitas.warehouse.pipeline import LandingZone, register_layers, run_etl
+from civitas.warehouse.pipeline import LandingZone, run_etl
 from civitas.warehouse.schema import TABLES, create_warehouse, spark_schema
 from civitas.warehouse.snapshots import published_paths, read_published
 
@@ -76,7 +76,7 @@ def test_seeding_twice_adds_nothing(spark, scratch):
     assert (offices.id_cargo, offices.codigo_tse) == (1, 11)
 
 
-def test_etl_run_counts_and_layers(spark, sf, scratch):
+def test_etl_run_counts_and_landing(spark, sf, scratch):
     from civitas.plans.loads import conform_votes
     from civitas.sources.raw import Tables
     from civitas.warehouse.loader import run_load
@@ -90,8 +90,6 @@ def test_etl_run_counts_and_layers(spark, sf, scratch):
     run = run_etl(lambda: Tables(spark, sf).votacao, lambda df: df, load, "votes")
     assert run.extraidos == Tables(spark, sf).votacao.count() and run.inseridos > 0
     assert run.duracao_segundos >= 0
-    views = register_layers(spark, sf)
-    assert "stg_emendas" in views and spark.sql("select count(*) c from int_linhas_emenda").first().c > 0
     zone = LandingZone(f"{scratch}/land", "P04")
     Tables(spark, sf).emendas.limit(10).write.parquet(zone.raw_dir + "/2024-01-01")
     raw = zone.read_raw(spark, "parquet", "numero_emenda string, ano_loa smallint")
