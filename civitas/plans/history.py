@@ -98,15 +98,20 @@ def amendment_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_mandates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms of office of all candidates."""
+    return terms_of_office(load_candidacies(spark, tables_dir), person_entity_resolution(spark, tables_dir))
+
+
+def terms_of_office(candidacies: DataFrame, people: DataFrame) -> DataFrame:
     """Terms of office that follow from elected candidacies.
 
     Governors, mayors and councillors start on 1 January after the election, the
     others on 1 February; senators serve eight years, all others four.
     """
     offices = [GOVERNOR, SENATOR, *DEPUTIES, MAYOR, COUNCILLOR]
-    elected = load_candidacies(spark, tables_dir).where(
+    elected = candidacies.where(
         F.col("codigo_cargo").isin(offices) & F.upper(F.trim("situacao_turno")).startswith("ELEITO"))
-    people = person_entity_resolution(spark, tables_dir).select(F.col("titulo_eleitor").alias("titulo"), "pessoa")
+    people = people.select(F.col("titulo_eleitor").alias("titulo"), "pessoa")
     month = F.when(F.col("codigo_cargo").isin(GOVERNOR, MAYOR, COUNCILLOR), 1).otherwise(2)
     years = F.when(F.col("codigo_cargo") == SENATOR, 9).otherwise(5)
     day = lambda after: F.make_date(F.col("ano_eleicao").cast("int") + after, month, F.lit(1))

@@ -166,12 +166,17 @@ def author_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     lines = current_amendment_lines(t.emendas.select(
         "numero_emenda", "localidade_gasto", "data_carga", "nome_autor"))
-    names = voters_by_name(t.candidaturas)
+    return resolve_authors(lines.drop("data_carga"), t.candidaturas)
+
+
+def resolve_authors(lines: DataFrame, candidaturas: DataFrame) -> DataFrame:
+    """Add ``titulo_eleitor`` and ``autor`` to amendment lines with a ``nome_autor``."""
+    names = voters_by_name(candidaturas)
     joined = lines.withColumn("__nome", fold_clean(F.col("nome_autor"))).join(
         names, "__nome", "left")
     unique = F.coalesce(F.col("__n") == 1, F.lit(False))
     return joined.select(
-        "numero_emenda", "localidade_gasto", "nome_autor",
+        *lines.columns,
         F.when(unique, F.col("__titulo")).alias("titulo_eleitor"),
         F.when(unique, F.col("__nome")).otherwise(F.trim("nome_autor")).alias("autor"))
 

@@ -90,7 +90,7 @@ def run_load(spark: SparkSession, *, root: str, table: str, source: str, raw: Da
              run_ts: Column | None = None, stamp: bool = False,
              partition_by: list[str] | None = None, replace_partitions: str | None = None,
              fail_on_reject: bool = False, sort_by: list[str] | None = None, bucketed: bool = False,
-             replace_all: bool = False) -> LoadResult:
+             replace_all: bool = False, log: DataFrame | None = None) -> LoadResult:
     """Run one load into ``<root>/<table>`` and log it.
 
     ``rejected`` rows (with a ``motivos`` column) go to the quarantine table
@@ -109,6 +109,8 @@ def run_load(spark: SparkSession, *, root: str, table: str, source: str, raw: Da
     doesn't name keep their files.  A key must not move between partitions.  With
     ``bucketed`` the table is divided by the hash of the key, and buckets without keys
     of the batch keep their files.
+
+    ``log`` replaces the run's one audit row, for instance by a row per file.
     """
     started = time.time()
     run_id = new_run_id()
@@ -168,7 +170,7 @@ def run_load(spark: SparkSession, *, root: str, table: str, source: str, raw: Da
                             snapshot_path(root, table, run_id))
         row = audit_row(source=source, table=table, status=status, raw=raw_count, inserted=result.inserted,
                         updated=result.updated, rejected=n_rejected, started=started)
-        publish(spark, root, paths, run_id, parts, audit_frame(spark, row))
+        publish(spark, root, paths, run_id, parts, audit_frame(spark, row) if log is None else log)
         return result
     except Exception as exc:
         log_failure(spark, root, source=source, table=table, started=started, error=exc)

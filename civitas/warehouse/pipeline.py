@@ -33,10 +33,10 @@ def run_etl(extract: Callable[[], DataFrame], transform: Callable[[DataFrame], D
             load: Callable[[DataFrame], object], name: str = "etl") -> EtlRun:
     """Run ``load(transform(extract()))`` and report counts.
 
-    The extracted rows are counted by an observation on the extracted
-    DataFrame, filled by the load's own action (no extra pass).  ``load``
-    returns an object with ``inserted``, ``updated`` and ``rejected``
-    attributes (such as :class:`civitas.warehouse.loader.LoadResult`).
+    ``load`` returns an object with ``inserted``, ``updated`` and ``rejected``
+    attributes (such as :class:`civitas.warehouse.loader.LoadResult`).  The
+    extracted rows are its ``raw`` if it has that.  Otherwise an observation
+    counts them during the load's first action, which must then read them all.
     Errors propagate to the caller after the run's times are known.
     """
     start = dt.datetime.now(dt.timezone.utc)
@@ -44,7 +44,8 @@ def run_etl(extract: Callable[[], DataFrame], transform: Callable[[DataFrame], D
     extracted = extract().observe(obs, F.count(F.lit(1)).alias("n"))
     result = load(transform(extracted))
     end = dt.datetime.now(dt.timezone.utc)
-    return EtlRun(int(obs.get.get("n", 0)), getattr(result, "inserted", 0),
+    raw = getattr(result, "raw", None)
+    return EtlRun(int(obs.get.get("n", 0)) if raw is None else raw, getattr(result, "inserted", 0),
                   getattr(result, "updated", 0), getattr(result, "rejected", 0), start, end)
 
 
