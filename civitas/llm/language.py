@@ -15,12 +15,12 @@ so each automaton becomes a table of moves.  Documents are cut into pieces of
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +30,7 @@ from civitas.llm.texts import add_text_columns
 
 UNKNOWN = "und"
 PIECE = 1024
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 #: Letters with a class of their own; rarer ones share ``SHARED`` classes.
 OWN_CLASSES, SHARED = 95, 32
 

@@ -142,36 +142,12 @@ def _compare(min_cosine: float, kind: type):
     return run
 
 
-def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, *, vec_id: str = "vec_id",
-                           embedding: str = "embedding", min_cosine: float = 0.9, sample: int = SAMPLE,
-                           cell_vectors: int = CELL_VECTORS, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """Links, class and representative of every vector.
-
-    Vectors are linked at a cosine of ``min_cosine`` or more.  Returns ``vec_id``,
-    ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id
-    reachable through links) and ``kept`` (true for that one).
-
-    A vector that is null, empty, zero, or holds null or non-finite values links
-    with nothing, and so does one of another length than most.  Rows with the
-    same vector are compared once and all counted.  A row without an id is
-    returned without a class and counts as nobody's partner.
-    """
-    run = work_dir(spark, "near_vectors")
-    value = F.col(embedding)
-    sound = (F.size(value) > 0) & F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-                                          ) & F.exists(value, lambda x: x != 0)
-    ids = vectors.select(F.col(vec_id).cast("long").alias("id"), F.when(sound, value).alias("value"))
-    (ids.where("id IS NOT NULL AND value IS NOT NULL").groupBy("value")
-     .agg(F.min("id").alias("node"), F.count("*").alias("copies")).write.parquet(f"{run}/distinct"))
-    distinct = spark.read.parquet(f"{run}/distinct")
-    sizes = distinct.groupBy(F.size("value").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if sizes is None:
-        return ids.select(F.col("id").alias(vec_id), F.lit(0).cast("long").alias("n_links"),
-                          F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
-    width, n = sizes
+def _find_links(spark: SparkSession, distinct: DataFrame, width: int, count: int, folder: str, min_cosine: float,
+                sample: int, cell_vectors: int, cell_rows: int) -> None:
+    """Compare the ``count`` different vectors of one length and write what was found to ``folder/found``."""
     fitted = distinct.where(F.size("value") == width)
     drawn = fitted.select("value").orderBy(F.xxhash64("node")).limit(sample).collect()
-    cells = int(min(MAX_CELLS, len(drawn), n // cell_vectors + 1))
+    cells = int(min(MAX_CELLS, len(drawn), count // cell_vectors + 1))
     shared = spark.sparkContext.broadcast(spherical_kmeans(unit_rows(np.array([r.value for r in drawn])), cells))
 
     kind = np.float32 if distinct.schema["value"].dataType.elementType == T.FloatType() else np.float64
@@ -194,8 +170,8 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, *, vec_id: s
                         pa.array(ends, pa.int32()), pa.array(np.nonzero(reach)[1], pa.int32()))],
                     names=["node", "copies", "packed", "home", "visits"])
 
-    fitted.mapInArrow(assign, "node long, copies long, packed binary, home int, visits array<int>").write.parquet(f"{run}/placed")
-    placed = spark.read.parquet(f"{run}/placed")
+    fitted.mapInArrow(assign, "node long, copies long, packed binary, home int, visits array<int>").write.parquet(f"{folder}/placed")
+    placed = spark.read.parquet(f"{folder}/placed")
     stays = F.inline(F.concat(F.array(F.struct(F.col("home").alias("cell"), F.lit(True).alias("local"))),
                               F.transform("visits", lambda c: F.struct(c.alias("cell"), F.lit(False).alias("local")))))
     # A crowded cell has a grid of parts: homes choose the row and guests the
@@ -213,8 +189,38 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, *, vec_id: s
              .select("cell", "node", "copies", "packed", "local", F.inline(F.concat(as_guest, as_home))))
     # A fixed number of partitions: the work is in the comparisons, not in the bytes.
     (dealt.repartition(4 * spark.sparkContext.defaultParallelism, "cell", "part").sortWithinPartitions("cell", "part")
-     .mapInArrow(_compare(min_cosine, kind), "node long, links long, u long, v long").write.parquet(f"{run}/found"))
-    found = spark.read.parquet(f"{run}/found")
+     .mapInArrow(_compare(min_cosine, kind), "node long, links long, u long, v long").write.parquet(f"{folder}/found"))
+
+
+def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, *, vec_id: str = "vec_id",
+                           embedding: str = "embedding", min_cosine: float = 0.9, sample: int = SAMPLE,
+                           cell_vectors: int = CELL_VECTORS, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Links, class and representative of every vector.
+
+    Vectors are linked at a cosine of ``min_cosine`` or more.  Returns ``vec_id``,
+    ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id
+    reachable through links) and ``kept`` (true for that one).
+
+    A vector that is null, empty, zero, or holds null or non-finite values links
+    with nothing.  Vectors of different lengths are not compared with each other.  Rows
+    with the same vector are compared once and all counted.  A row without an id is
+    returned without a class and counts as nobody's partner.
+    """
+    run = work_dir(spark, "near_vectors")
+    value = F.col(embedding)
+    sound = (F.size(value) > 0) & F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+                                          ) & F.exists(value, lambda x: x != 0)
+    ids = vectors.select(F.col(vec_id).cast("long").alias("id"), F.when(sound, value).alias("value"))
+    (ids.where("id IS NOT NULL AND value IS NOT NULL").groupBy("value")
+     .agg(F.min("id").alias("node"), F.count("*").alias("copies")).write.parquet(f"{run}/distinct"))
+    distinct = spark.read.parquet(f"{run}/distinct")
+    widths = distinct.groupBy(F.size("value").alias("width")).count().collect()  # vectors of other lengths don't meet
+    if not widths:
+        return ids.select(F.col("id").alias(vec_id), F.lit(0).cast("long").alias("n_links"),
+                          F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
+    for width, count in widths:
+        _find_links(spark, distinct, width, count, f"{run}/{width}", min_cosine, sample, cell_vectors, cell_rows)
+    found = spark.read.parquet(*[f"{run}/{width}/found" for width, _ in widths])
     labels = edge_components(spark, found.where("u IS NOT NULL").select("u", "v")).select(
         F.col("node").alias("member"), "label")
     links = found.where("node IS NOT NULL").groupBy("node").agg(F.sum("links").alias("links"))

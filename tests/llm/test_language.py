@@ -50,3 +50,10 @@ def test_held_out_accuracy(spark, sf):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows)
     held = [truth[r.doc_id].lang == r.lang_pred for r in rows if r.held_out and letters_of((truth[r.doc_id].text or "").encode())]
     assert len(held) > 100 and np.mean(held) > 0.97
+
+
+def test_signs_that_count_as_numbers_are_no_letters(spark):
+    train = spark.createDataFrame([(1, "the river walks over the stone", "en")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([("½ ² Ⅷ ٣",), ("x²",)], "text string")
+    rows = identify_languages(spark, docs, fit_languages(train)).collect()
+    assert [r.lang_pred for r in rows] == ["und", "en"]

@@ -68,3 +68,12 @@ def test_equals_brute_force_on_the_tables(spark, data_root):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
     got = similar_embeddings(spark, folder).collect()
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == _expected(rows)
+
+
+def test_vectors_of_two_lengths(spark):
+    """Each length is searched for itself, also the rarer one."""
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [0.0, 0.0, 1.0]),
+            (5, [1.0, 0.0]), (6, [1.0, 0.1]), (7, [0.0, 1.0])]
+    found = near_duplicate_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4), 5: (1, 5), 6: (1, 5), 7: (0, 7)}
