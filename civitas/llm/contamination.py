@@ -6,8 +6,10 @@ k-gram of words is hashed, and of each ``window - k + 1`` neighbouring k-grams
 only the smallest hash is kept (Schleimer, Wilkerson and Aiken, "Winnowing",
 SIGMOD 2003).  The choice depends on the window's own words only, so both
 texts keep the same fingerprint of every shared window and none is missed.  A
-shared fingerprint aligns item and document; the alignment is then compared
-word by word, and every run of equal words at least a window long is a hit.
+shared fingerprint is extended to the windows around it.  Those that occur in an
+item as a whole are hits; overlapping ones together cover any longer shared span.
+The work grows with the words of a text, also where a text and an item repeat one
+word throughout.
 
 The benchmark is the small side.  Its items are dealt into blocks of bounded
 size; each block's fingerprints are sent to the tasks that read the documents,
@@ -139,29 +141,38 @@ class Index:
 
     window: int
     items: np.ndarray      # id of each item
-    words: np.ndarray      # word hashes of all items
-    bounds: np.ndarray     # where each item's words begin
-    prints: np.ndarray     # sorted fingerprint hashes
-    places: np.ndarray     # the word position each belongs to
-    short: dict            # word count -> (sorted hashes, item numbers) of items below a window
+    prints: np.ndarray     # sorted different fingerprint hashes
+    windows: dict          # word count -> (sorted hashes, item numbers) of the windows of so many words
 
     @classmethod
     def build(cls, items: list[tuple[int, bytes | None]], window: int) -> Index:
         ids = np.array([i for i, _ in items], np.int64)
         words, bounds = texts_to_words([t for _, t in items])
-        at, prints = fingerprints(words, bounds, window)
-        order = np.argsort(prints, kind="stable")
-        short: dict = {}
-        for k, n in enumerate(np.diff(bounds)):
-            if 0 < n < window:
-                total = np.uint64(0)
-                with np.errstate(over="ignore"):
-                    for j, w in enumerate(words[bounds[k]:bounds[k + 1]]):
-                        total = total + w * _STEPS[j]
-                short.setdefault(int(n), []).append((int(total), k))
-        tables = {n: (np.array([h for h, _ in sorted(x)], np.uint64), np.array([k for _, k in sorted(x)]))
-                  for n, x in short.items()}
-        return cls(window, ids, words, bounds, prints[order], at[order], tables)
+        sizes = np.diff(bounds)
+        windows = {}
+        for n in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
+            # All windows of longer items; a shorter item is one window.
+            own = np.flatnonzero(sizes >= window if n == window else sizes == n)
+            counts = sizes[own] - n + 1
+            starts = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(bounds[own], counts)
+            found = np.unique(np.rec.fromarrays([_window_hashes(words, starts, n), np.repeat(own, counts)]))
+            windows[n] = (found["f0"].copy(), found["f1"].copy())
+        return cls(window, ids, np.unique(fingerprints(words, bounds, window)[1]), windows)
+
+
+def _window_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each start on."""
+    total = np.zeros(len(starts), np.uint64)
+    for j in range(size):
+        total += words[starts + j] * _STEPS[j]
+    return total
+
+
+def _known(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted table."""
+    if not len(table):
+        return np.zeros(len(values), bool)
+    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
 
 
 def _matches(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,47 +192,35 @@ def find_hits(index: Index, words: np.ndarray, bounds: np.ndarray
     text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     pairs = [np.zeros((0, 2), np.int64)]
 
-    at, prints = fingerprints(words, bounds, index.window)
-    doc, entry = _matches(index.prints, prints)
-    place = index.places[entry]
-    item = np.searchsorted(index.bounds, place, "right") - 1
-    shifts = np.unique(np.stack([item, at[doc] - place, text_of[at[doc]]], 1), axis=0)
-    # Compare item and text word by word along each alignment, some at a time.
-    first = np.maximum(index.bounds[shifts[:, 0]], bounds[shifts[:, 2]] - shifts[:, 1])
-    last = np.minimum(index.bounds[shifts[:, 0] + 1], bounds[shifts[:, 2] + 1] - shifts[:, 1])
-    part = np.cumsum(last - first) // CHUNK
-    for cut in np.split(np.arange(len(shifts)), np.flatnonzero(np.diff(part)) + 1) if len(shifts) else []:
-        size = (last - first)[cut]
-        begins = np.cumsum(size) - size
-        flat = np.arange(size.sum())
-        in_item = flat - np.repeat(begins - first[cut], size)
-        in_text = in_item + np.repeat(shifts[cut, 1], size)
-        equal = index.words[in_item] == words[in_text]
-        stop = np.where(equal, -1, flat)
-        stop[begins] = np.where(equal[begins], begins - 1, begins)
-        run = flat - np.maximum.accumulate(stop)
-        ends = np.append(~equal[1:], True)
-        ends[begins[1:] - 1] = True
-        good = np.flatnonzero(equal & ends & (run >= index.window))
-        np.add.at(delta, in_text[good] - run[good] + 1, 1)
-        np.add.at(delta, in_text[good] + 1, -1)
-        owner = cut[np.searchsorted(begins, good, "right") - 1]
-        pairs.append(shifts[owner][:, [2, 0]])
+    def mark(starts: np.ndarray, hashes: np.ndarray, size: int) -> None:
+        """Note the windows that occur in items; repeats within a text are looked up once."""
+        table, items = index.windows[size]
+        inside = _known(table, hashes)
+        inside[inside] = text_of[starts[inside]] == text_of[starts[inside] + size - 1]
+        starts, hashes = starts[inside], hashes[inside]
+        np.add.at(delta, starts, 1)
+        np.add.at(delta, starts + size, -1)
+        once = np.unique(np.rec.fromarrays([text_of[starts], hashes]))
+        text, entry = _matches(table, once["f1"].copy())
+        pairs.append(np.stack([once["f0"][text], items[entry]], 1))
+
+    if index.window in index.windows:
+        at, prints = fingerprints(words, bounds, index.window)
+        at = at[_known(index.prints, prints)]
+        around = np.zeros(len(words) + 1, np.int64)
+        np.add.at(around, np.maximum(at - (index.window - GRAM), 0), 1)
+        np.add.at(around, at + 1, -1)
+        starts = np.flatnonzero(np.cumsum(around)[:max(len(words) - index.window + 1, 0)] > 0)
+        mark(starts, _window_hashes(words, starts, index.window), index.window)
 
     sums = np.zeros(len(words), np.uint64)
-    for n in range(1, max(index.short, default=0) + 1):
+    for n in range(1, max((n for n in index.windows if n < index.window), default=0) + 1):
         sums = sums[:len(words) - n + 1]
         if not len(sums):
             break
         sums = sums + words[n - 1:] * _STEPS[n - 1]
-        if n in index.short:
-            table, items = index.short[n]
-            where, entry = _matches(table, sums)
-            whole = text_of[where] == text_of[where + n - 1]
-            where, entry = where[whole], entry[whole]
-            np.add.at(delta, where, 1)
-            np.add.at(delta, where + n, -1)
-            pairs.append(np.stack([text_of[where], items[entry]], 1))
+        if n in index.windows:
+            mark(np.arange(len(sums)), sums, n)
     return np.cumsum(delta[:-1]) > 0, np.unique(np.concatenate(pairs), axis=0)
 
 

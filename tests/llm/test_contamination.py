@@ -66,3 +66,19 @@ def test_empty_tables(spark, made_up):
     items = spark.createDataFrame(items, "item_id long, text string")
     assert mark_contamination(spark, docs.limit(0), items).count() == 0
     assert mark_contamination(spark, docs, items.limit(0)).where("contaminated OR n_hit > 0").count() == 0
+
+
+def test_texts_of_one_repeated_word_need_little_memory():
+    """A million equal words beside an item of a thousand, as in tables of zeros."""
+    import tracemalloc
+
+    from civitas.llm.contamination import Index, find_hits, texts_to_words
+
+    index = Index.build([(7, b"0 " * 1000), (8, b"0 0 0"), (9, b"1 " * 13)], 13)
+    words, bounds = texts_to_words([b"0 " * 1_000_000, b"1 " * 12])
+    tracemalloc.start()
+    hit, pairs = find_hits(index, words, bounds)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert hit.sum() == 1_000_000 and pairs.tolist() == [[0, 0], [0, 1]]
+    assert peak < 500e6
