@@ -132,7 +132,7 @@ def run_load(spark: SparkSession, *, root: str, table: str, source: str, raw: Da
         if store:
             named = rejected is not None and {*keys} <= {*rejected.columns}
             touched = store.touched(accepted, *([rejected] if named else []))
-        existing = None if replace_all else read_published(spark, root, table, touched if store else None)
+        existing = read_published(spark, root, table, touched if store else None)
         if partition_by and published_parts(spark, root, table) is not None:
             # Only the partitions that the input names are read and written.
             part = F.col(partition_by[0])
@@ -152,6 +152,8 @@ def run_load(spark: SparkSession, *, root: str, table: str, source: str, raw: Da
             if existing is not None and rejected is not None:
                 existing = without_refused(existing, rejected, keys)
             merged = merge_into(existing, accepted, keys, run_ts, stamp)
+            if replace_all:
+                merged = merged.where("__acao <> 'keep'")
         obs = Observation(f"merge_{run_id}")
         counted = merged.observe(obs, F.count_if(F.col("__acao") == "insert").alias("ins"),
                                  F.count_if(F.col("__acao") == "update").alias("upd"), F.count("*").alias("n"))
