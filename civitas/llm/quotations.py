@@ -12,6 +12,10 @@ Short passages such as "Yes, please" are said again and again.  They only count
 among messages that are known to belong together, mean the latest message that
 said so, and yield to longer passages quoted at the same level.
 
+Replies often cut a paragraph into pieces and answer each below it.  So the long
+lines and sentences of a passage are compared too, and a quote finds its original
+if they share one.  Whole passages go before such parts.
+
 Everything is DataFrame operations.  Originals are reduced to one row per
 passage before the join, so a greeting found in every message links no pairs.
 """
@@ -23,13 +27,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civitas.llm.texts import free_name
 from civitas.operators.graph import edge_components
 from civitas.session import work_dir
 
 MARKS = r"^(?:[ \t]*>)+"
 #: The line that mail programs put before a quote.
 ATTRIBUTION = r"^(?:On|Am|Le|El) .*(?:wrote|schrieb|écrit|escribió)\s*:\s*$"
-
+SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])"
 
 #: Passages with fewer characters are short.
 SHORT_CHARS = 20
@@ -42,7 +47,8 @@ def own_text(text: Column) -> Column:
 
 
 def passages(messages: DataFrame, keys: Sequence[str], text: str, min_chars: int) -> DataFrame:
-    """One row per passage: ``keys``, quote ``level`` (0 is own text), ``long`` and ``hash``.
+    """Passages and their long lines and sentences: ``keys``, quote ``level`` (0 is
+    own text), ``whole`` (a passage, not a part), ``long`` and ``hash``.
 
     Passages whose words take up fewer than ``min_chars`` characters are left out.
     """
@@ -55,9 +61,14 @@ def passages(messages: DataFrame, keys: Sequence[str], text: str, min_chars: int
     starts = (F.col("words") == "") | (F.lag("level", 1, -1).over(order) != F.col("level"))
     number = F.sum(starts.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
     parts = F.transform(F.array_sort(F.collect_list(F.struct("at", "words"))), lambda x: x["words"])
-    return (lines.withColumn("passage", number).where("words <> ''").groupBy(*keys, "passage", "level")
-            .agg(F.array_join(parts, " ").alias("words")).where(F.length("words") >= min_chars)
-            .select(*keys, "level", (F.length("words") >= SHORT_CHARS).alias("long"), F.md5(F.col("words").cast("binary")).alias("hash")))
+    texts = (lines.withColumn("passage", number).where("words <> ''").groupBy(*keys, "passage", "level")
+             .agg(parts.alias("lines")).withColumn("words", F.array_join("lines", " ")).where(F.length("words") >= min_chars))
+    pieces = F.filter(F.array_distinct(F.concat("lines", F.split("words", SENTENCE_END))),
+                      lambda x: (x != F.col("words")) & (F.length(x) >= max(min_chars, SHORT_CHARS)))
+    unit = lambda x, whole: F.struct(F.lit(whole).alias("whole"), (F.length(x) >= SHORT_CHARS).alias("long"),
+                                     F.md5(x.cast("binary")).alias("hash"))
+    units = F.concat(F.array(unit(F.col("words"), True)), F.transform(pieces, lambda x: unit(x, False)))
+    return texts.select(*keys, "level", F.inline(units))
 
 
 def link_quotations(spark: SparkSession, messages: DataFrame, *, message_id: str = "message_id", sent: str = "sent",
@@ -74,8 +85,9 @@ def link_quotations(spark: SparkSession, messages: DataFrame, *, message_id: str
 
     Quotes of unknown text, and of messages that are not older, link nothing.
     Of several quotes the least nested decides, then the latest original.
-    Repeated rows are each returned with the same links.  A null text stays
-    null.  A message without an id or time is a conversation by itself.
+    Repeated rows are each returned with the same links.  Where rows of one id differ,
+    the earliest decides what the message says (then the smallest text).  A null text
+    stays null.  A message without an id or time is a conversation by itself.
     """
     run = work_dir(spark, "quotations")
     if min_chars is None:
@@ -83,7 +95,8 @@ def link_quotations(spark: SparkSession, messages: DataFrame, *, message_id: str
     scope = [f"within_{i}" for i in range(len(within))]
     known = messages.where(F.col(message_id).isNotNull() & F.col(sent).isNotNull()).select(
         F.col(message_id).cast("long").alias("message"), F.col(sent).alias("time"), F.col(text).alias("text"),
-        *[F.col(c).alias(s) for c, s in zip(within, scope)]).dropDuplicates(["message"])
+        *[F.col(c).alias(s) for c, s in zip(within, scope)]).groupBy("message").agg(
+        F.min(F.struct("time", F.col("text").isNull().alias("empty"), "text", *scope)).alias("first")).select("message", "first.*")
     passages(known, ["message", "time", *scope], "text", min_chars).write.parquet(f"{run}/passages")
     found = spark.read.parquet(f"{run}/passages")
     (found.where("level = 0 AND long").groupBy(*scope, "hash").agg(F.min(F.struct("time", "message")).alias("original"))
@@ -95,17 +108,18 @@ def link_quotations(spark: SparkSession, messages: DataFrame, *, message_id: str
         Window.unboundedPreceding, 0)
     said = F.last(F.when(F.col("level") == 0, F.struct("time", "message")), ignorenulls=True).over(earlier)
     short = found.where("NOT long").withColumn("original", said).where("level > 0 AND original IS NOT NULL")
-    columns = ["message", "level", "long", "original"]
+    columns = ["message", "level", "long", "whole", "original"]
     (quotes.select(columns).union(short.select(columns)).groupBy("message")
-     .agg(F.max(F.struct(-F.col("level"), "long", "original")).alias("best"))
+     .agg(F.max(F.struct(-F.col("level"), "long", "whole", "original")).alias("best"))
      .select(F.col("message").alias("answer"), F.col("best.original.message").alias("answered"))
      .write.parquet(f"{run}/replies"))
     replies = spark.read.parquet(f"{run}/replies")
     labels = edge_components(spark, replies.select(F.col("answer").alias("u"), F.col("answered").alias("v")))
     kept = [c for c in messages.columns if c not in ("reply_to", "conversation_id")]
+    answer, answered, member, label = (free_name(messages, c) for c in ("answer", "answered", "member", "label"))
     rows = messages.select(*kept).withColumn(text, own_text(F.col(text)))
-    return (rows.join(replies, F.col(message_id) == F.col("answer"), "left")
-            .join(labels.select(F.col("node").alias("member"), "label"), F.col(message_id) == F.col("member"), "left")
-            .select(*[rows[c] for c in kept], F.col("answered").alias("reply_to"),
-                    F.coalesce("label", rows[message_id].cast("long")).alias("conversation_id"))
+    return (rows.join(replies.toDF(answer, answered), F.col(message_id) == F.col(answer), "left")
+            .join(labels.select("node", "label").toDF(member, label), F.col(message_id) == F.col(member), "left")
+            .select(*kept, F.col(answered).alias("reply_to"),
+                    F.coalesce(label, F.col(message_id).cast("long")).alias("conversation_id"))
             .repartitionByRange("conversation_id", sent, message_id).sortWithinPartitions("conversation_id", sent, message_id))

@@ -58,5 +58,32 @@ def test_replies_to_short_messages(spark):
     assert everywhere == {1: None, 2: None, 3: None, 4: 3, 5: 3, 6: None, 7: 3}
 
 
+def test_replies_between_the_parts_of_a_paragraph(spark):
+    # Made-up mails for this test.  The columns bear names that the library could use itself.
+    mails = [(1, 1, "The train leaves at nine in the morning. We need three tickets for it.\nWho is going to buy them for all of us?"),
+             (2, 2, "> The train leaves at nine in the morning.\nThat is too early.\n> We need three tickets for it.\nFour, I think."),
+             (3, 3, "I can do it.\n> Who is going to buy them for all of us?"),
+             (4, 4, "Thanks!\n> I can do it.\n>> Who is going to buy them for all of us?"),
+             (5, 5, "> The train leaves at ten in the morning.\nNo, at nine.")]
+    df = spark.createDataFrame([(*m, "x", "x", 7, 7) for m in mails],
+                               "message_id long, sent int, text string, label string, answer string, node long, member long")
+    out = link_quotations(spark, df)
+    assert out.columns == [*df.columns, "reply_to", "conversation_id"]
+    rows = {r.message_id: r for r in out.collect()}
+    assert {i: r.reply_to for i, r in rows.items()} == {1: None, 2: 1, 3: 1, 4: 1, 5: None}
+    assert rows[2].text == "That is too early.\nFour, I think." and rows[2].label == "x" and rows[2].member == 7
+
+
+def test_one_id_with_two_texts(spark):
+    # Made-up mails for this test.
+    mails = [(1, 1, "The first text of this message."), (1, 2, "Another text under the same number."), (1, 1, None),
+             (2, 3, "> The first text of this message.\nyes"), (3, 3, "> Another text under the same number.\nno")]
+    for parts in (1, 4):
+        df = spark.createDataFrame(mails, "message_id long, sent int, text string").repartition(parts)
+        out = link_quotations(spark, df).collect()
+        assert {r.message_id: r.reply_to for r in out} == {1: None, 2: 1, 3: None}
+        assert len(out) == 5
+
+
 def test_empty_table(spark, mails):
     assert link_quotations(spark, mails.limit(0)).count() == 0
