@@ -87,3 +87,47 @@ def cells_of_box(box: str, cell: float) -> Column:
 def cell_of_point(lon: str, lat: str, cell: float) -> Column:
     return F.expr(f"named_struct('cx', CAST(floor({lon} / {cell}) AS BIGINT), "
                   f"'cy', CAST(floor({lat} / {cell}) AS BIGINT))")
+
+
+def boundary_edges(geom: str) -> Column:
+    """All edges of all rings: structs x0, y0, x1, y1 with x0 <= x1."""
+    a, b = "r[i]", "r[i + 1]"
+    edge = lambda p, q: f"named_struct('x0', {p}[0], 'y0', {p}[1], 'x1', {q}[0], 'y1', {q}[1])"
+    return F.expr(f"flatten(transform(flatten({geom}), r -> transform({_edges('r')}, "
+                  f"i -> IF({a}[0] <= {b}[0], {edge(a, b)}, {edge(b, a)}))))")
+
+
+def cells_of_edge(edge: str, cell: float, margin: float) -> Column:
+    """Grid cells (cx, cy) that come within ``margin`` of an edge.
+
+    For each column of cells, only the part of the edge that lies in it counts,
+    so a long slanting edge gets the cells along it and not its whole box.
+    """
+    number = lambda x: f"CAST(floor(({x}) / {cell}D) AS BIGINT)"
+    inside = lambda x: f"greatest({edge}.x0, least({edge}.x1, {x}))"
+    height = lambda x: (f"({edge}.y0 + ({inside(x)} - {edge}.x0) * ({edge}.y1 - {edge}.y0) / ({edge}.x1 - {edge}.x0))")
+    left, right = height(f"cx * {cell}D - {2 * margin}D"), height(f"(cx + 1) * {cell}D + {2 * margin}D")
+    ends = f"IF({edge}.x0 = {edge}.x1, array({edge}.y0, {edge}.y1), array({left}, {right}))"
+    return F.expr(
+        f"flatten(transform(sequence({number(f'{edge}.x0 - {2 * margin}D')}, {number(f'{edge}.x1 + {2 * margin}D')}), "
+        f"cx -> transform(array({ends}), ys -> transform(sequence({number(f'array_min(ys) - {2 * margin}D')}, "
+        f"{number(f'array_max(ys) + {2 * margin}D')}), cy -> named_struct('cx', cx, 'cy', cy)))[0]))")
+
+
+def edges_within(a: str, b: str, distance: float) -> Column:
+    """Whether two edges cross or come within ``distance`` of each other.
+
+    Edges that don't cross are closest at an end of one of them.
+    """
+    def near(x: str, y: str, e: str) -> str:
+        dx, dy = f"({e}.x1 - {e}.x0)", f"({e}.y1 - {e}.y0)"
+        size = f"({dx} * {dx} + {dy} * {dy})"
+        t = f"IF({size} = 0, 0D, greatest(0D, least(1D, (({x} - {e}.x0) * {dx} + ({y} - {e}.y0) * {dy}) / {size})))"
+        return f"hypot({e}.x0 + {t} * {dx} - {x}, {e}.y0 + {t} * {dy} - {y}) <= {distance}D"
+
+    def sides(e: str, f: str) -> str:
+        side = lambda n: f"signum(({e}.x1 - {e}.x0) * ({f}.y{n} - {e}.y0) - ({e}.y1 - {e}.y0) * ({f}.x{n} - {e}.x0))"
+        return f"{side(0)} * {side(1)} < 0"
+
+    ends = [near(f"{p}.x{n}", f"{p}.y{n}", e) for p, e in ((a, b), (b, a)) for n in (0, 1)]
+    return F.expr(f"({' OR '.join(ends)} OR ({sides(a, b)} AND {sides(b, a)}))")
