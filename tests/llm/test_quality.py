@@ -23,9 +23,9 @@ def test_weights_are_those_of_least_pairwise_loss():
     texts, labels = [r[1].encode() for r in _rows()], [r[2] for r in _rows()]
     model = QualityModel.fit(texts, labels, ridge=1e-2)
     features = np.stack([text_features(t) for t in texts])
-    rng = np.random.default_rng(0)  # the pairs that the fit draws
+    rng = np.random.default_rng(0)
     good, bad = np.flatnonzero(np.array(labels) == 1), np.flatnonzero(np.array(labels) == 0)
-    differences = features[rng.choice(good, 20_000)] - features[rng.choice(bad, 20_000)]
+    differences = (features[good][:, None] - features[bad]).reshape(-1, len(FEATURES))  # of all pairs
 
     def loss(weights):
         return np.logaddexp(0, -differences @ weights).mean() + 0.5e-2 * weights @ weights
@@ -58,3 +58,19 @@ def test_held_out_documents(spark, sf):
     held = [(r.predicted, labels[r.doc_id]) for r in rows if r.held_out and labels.get(r.doc_id) is not None]
     for label in (0, 1):  # bad texts are found and good ones kept
         assert np.mean([p == y for p, y in held if y == label]) > 0.9
+
+
+def test_every_labelled_text_teaches(spark):
+    """However many there are and however long; a rare label reaches every group."""
+    rows = [(i, text, label) for i, (_, text, label) in enumerate(_rows(300))]
+    train = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    few, expected = fit_quality(train, train), QualityModel.fit([r[1].encode() for r in rows], [r[2] for r in rows])
+    assert np.allclose(few.weights, expected.weights, atol=1e-4) and np.isclose(few.cut, expected.cut, atol=1e-4)
+
+    # Made-up texts: the only bad ones are longer than any other, and few.
+    many = [(i, f"The river {i} walks over a green stone.", 1) for i in range(7000)]
+    many += [(7000 + i, "THE RIVER WALKS " * 4000, 0) for i in range(5)]
+    train = spark.createDataFrame(many, "doc_id long, text string, quality int")
+    model = fit_quality(train, train)
+    predicted = score_quality(spark, train, model).groupBy("quality", "predicted").count().collect()
+    assert {(r.quality, r.predicted): r["count"] for r in predicted} == {(1, 1): 7000, (0, 0): 5}
