@@ -21,6 +21,7 @@ def test_run_encodes_what_is_left(spark, sf):
     out = corpus_pipeline.run(spark, sf)
     assert out.count() > 0 and out.where("NOT round_trip OR size(ids) <> n_pieces").count() == 0
     assert out.count() == out.select("doc_id").distinct().count()
+    assert out.where("other_ids = ids OR other_ids IS NULL AND n_pieces > 1").count() == 0
 
 
 def test_empty_and_null_documents(spark, sf):
