@@ -188,8 +188,13 @@ def run_rules(spark: SparkSession, tables: dict[str, DataFrame], rules: Sequence
 
 
 def constraint_reasons(checks: Sequence[tuple[str, Column]]) -> Column:
-    """Array of the names of the broken constraints, in the given order."""
-    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+    """Array of the names of the broken constraints, in the given order.
+
+    Names are only listed for rows that break something, which few do.
+    """
+    broken = reduce(Column.__or__, [cond for _, cond in checks], F.lit(False))
+    names = F.array(*[F.when(cond, F.lit(name)).otherwise(F.lit("")) for name, cond in checks])
+    return F.when(broken, F.array_remove(names.cast("array<string>"), "")).otherwise(F.array().cast("array<string>"))
 
 
 class QualityError(RuntimeError):

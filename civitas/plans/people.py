@@ -144,18 +144,21 @@ def validity_join(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("id_partido").alias("id_partido"))
 
 
-def voters_by_name(candidaturas: DataFrame) -> DataFrame:
+def voters_by_name(candidaturas: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Per folded name (``__nome``, from full and ballot names): how many
     distinct voter ids carry it (``__n``) and the smallest (``__titulo``).
 
     A very common name is one group; the count is partially aggregated
     before the shuffle, so its many records travel as one row per task.
+    ``wanted`` (column ``__nome``) names the only folded names to return.
     """
     c = candidaturas.select("titulo_eleitor", "nome_completo", "nome_urna")
     names = (c.select(F.explode(F.array(fold_clean(F.col("nome_completo")),
                                         fold_clean(F.col("nome_urna")))).alias("__nome"),
                       "titulo_eleitor")
              .where(F.col("__nome").isNotNull() & F.col("titulo_eleitor").isNotNull()))
+    if wanted is not None:
+        names = names.join(wanted, "__nome", "left_semi")
     return names.groupBy("__nome").agg(F.count_distinct("titulo_eleitor").alias("__n"),
                                        F.min("titulo_eleitor").alias("__titulo"))
 

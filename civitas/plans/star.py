@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from civitas.functions.text import fold_clean, upper_trim
 from civitas.operators.latest import latest_rows
-from civitas.operators.merge import assign_surrogate_ids
+from civitas.operators.merge import number_places, place_rows
 from civitas.operators.quality import QualityError
 from civitas.plans import loads
-from civitas.plans.history import load_mandates
+from civitas.plans.history import terms_of_office
 from civitas.plans.memberships import load_party_memberships, person_entity_resolution
-from civitas.plans.people import PERSON_ATTRIBUTES, candidacy_records, voters_by_name
+from civitas.plans.people import CANDIDACY_COLUMNS, PERSON_ATTRIBUTES, candidacy_records, voters_by_name
 from civitas.session import work_dir
 from civitas.sources.raw import Tables
 from civitas.warehouse.audit import PARTIAL, SUCCESS, audit_frame, audit_row, log_failure, read_audit
@@ -63,18 +63,17 @@ class StarBuild:
         ``key`` names the columns that identify a row; the id follows from them.
         """
         started = time.time()
+        id_column, previous = TABLES[table].primary_key[0], None
         if key:
-            parts = [F.coalesce(F.col(k).cast("string"), F.lit("-")) for k in key]
-            rows = rows.withColumn("chave", F.concat_ws("|", *parts))
-            id_column = TABLES[table].primary_key[0]
-            ids = assign_surrogate_ids(self.spark, rows, "chave", read_published(self.spark, self.root, f"{table}_ids"), "novo_id")
-            self.paths[f"{table}_ids"] = write_snapshot(ids, self.root, f"{table}_ids", self.run_id)
-            ids = self.spark.read.parquet(self.paths[f"{table}_ids"])
-            rows = rows.join(ids, "chave").withColumn(id_column, F.col("novo_id")).drop("chave", "novo_id")
+            previous = read_published(self.spark, self.root, f"{table}_ids")
+            rows = place_rows(rows, key, previous).withColumn(id_column, F.lit(0))  # the id follows once rows are written
         parents = {} if self.municipalities is None else {"dim_municipio": self.municipalities}
         tagged = enforce_constraints(conform_types(apply_defaults(rows, table), table), table, parents, keys=[])
         tagged.write.parquet(f"{self.scratch}/{table}")
         tagged = self.spark.read.parquet(f"{self.scratch}/{table}")
+        if key:
+            tagged, ids = number_places(self.spark, tagged, id_column, previous)
+            self.paths[f"{table}_ids"] = write_snapshot(ids, self.root, f"{table}_ids", self.run_id)
         accepted, rejected = tagged.where(F.size("motivos") == 0), tagged.where(F.size("motivos") > 0)
         self.paths[table] = write_snapshot(accepted.select(*TABLES[table].column_names), self.root, table, self.run_id)
         self.paths[f"{table}_rejeitados"] = write_snapshot(rejected, self.root, f"{table}_rejeitados", self.run_id)
@@ -121,8 +120,12 @@ def _build(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     sources = seeds["dim_fonte"].select("id_fonte", F.col("codigo").alias("fonte"))
 
     person_entity_resolution(spark, tables_dir).write.parquet(f"{build.scratch}/people")
-    people = spark.read.parquet(f"{build.scratch}/people").select(F.col("titulo_eleitor").alias("titulo"), "pessoa")
-    records = candidacy_records(t.candidaturas).withColumn("titulo", F.trim("titulo_eleitor")).join(people, "titulo", "left")
+    voters = spark.read.parquet(f"{build.scratch}/people")
+    people = voters.select(F.col("titulo_eleitor").alias("titulo"), "pessoa")
+    # Three tables are made from these records, so they are written once.
+    (candidacy_records(t.candidaturas).withColumn("titulo", F.trim("titulo_eleitor")).join(people, "titulo", "left")
+     .write.parquet(f"{build.scratch}/records"))
+    records = spark.read.parquet(f"{build.scratch}/records")
     recent = F.struct("ano_eleicao", "sq_candidato")
     attributes = [*PERSON_ATTRIBUTES, "cpf_hash", "raca_cor", "grau_instrucao"]
     members = build.add("dim_parlamentar", records.where("pessoa IS NOT NULL").groupBy("pessoa").agg(
@@ -142,7 +145,7 @@ def _build(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     runs = candidacies.select("sq_candidato", "id_eleicao", "id_cargo", "id_parlamentar", "id_partido")
     build.add("fato_votacao", loads.load_votes(spark, tables_dir).join(runs, "sq_candidato"),
               ["sq_candidato", "turno", "codigo_ibge", "zona_eleitoral"])
-    build.add("hist_mandato", load_mandates(spark, tables_dir).join(runs, "sq_candidato"), ["sq_candidato"])
+    build.add("hist_mandato", terms_of_office(candidacies.select(*CANDIDACY_COLUMNS), voters).join(runs, "sq_candidato"), ["sq_candidato"])
     history = load_party_memberships(spark, tables_dir).withColumn("titulo", F.trim("titulo_eleitor"))
     build.add("hist_filiacao_partidaria", history.join(people, "titulo").join(members, "pessoa").join(versions, "sigla_partido")
               .withColumn("id_partido", party_at(F.col("sigla_partido"), F.col("data_filiacao"), F.col("versoes"))).drop("versoes"),
@@ -150,7 +153,8 @@ def _build(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
 
     functions = t.emendas.where("codigo_funcao IS NOT NULL").groupBy("codigo_funcao").agg(F.min("nome_funcao").alias("nome_funcao"))
     build.add("dim_funcao_orcamentaria", functions)
-    authors = (voters_by_name(t.candidaturas).where("__n = 1").select("__nome", F.trim("__titulo").alias("titulo"))
+    named = t.emendas.select("nome_autor").distinct().select(fold_clean(F.col("nome_autor")).alias("__nome"))
+    authors = (voters_by_name(t.candidaturas, named).where("__n = 1").select("__nome", F.trim("__titulo").alias("titulo"))
                .join(people, "titulo").join(members, "pessoa").select("__nome", "id_parlamentar"))
     lines = loads.load_amendments(spark, tables_dir).withColumn("__nome", fold_clean(F.col("nome_autor")))
     build.add("fato_emenda", lines.join(authors, "__nome", "left").drop("__nome"), ["numero_emenda", "localidade_gasto"])
