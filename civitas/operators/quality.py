@@ -110,8 +110,8 @@ def _tagged_values(tables: dict[str, DataFrame], rules: Sequence[tuple[int, Rule
     for i, r in rules:
         c = F.col(r.column)
         parts.append(_scoped(tables[r.table], r).where(c.isNotNull())
-                     .groupBy(c.cast("string").alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
-                     .withColumn("__rule", F.lit(i)))
+                     .groupBy(c.alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+                     .select(F.col("__v").cast("string"), "__n", F.lit(i).alias("__rule")))
     return reduce(DataFrame.unionByName, parts)
 
 
