@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civitas.llm.contamination import mark_contamination
 from civitas.llm.language import UNKNOWN, fit_languages, identify_languages
 from civitas.llm.lines import drop_repeated_lines
-from civitas.llm.pieces import decode_ids, encode_texts, fit_scores
+from civitas.llm.pieces import decode_ids, encode_texts, fit_scores, stored
 from civitas.llm.simhash import near_duplicate_classes
 from civitas.session import work_dir
 
@@ -58,7 +58,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     coded = encode_texts(spark, docs, n=2, scores=fit_scores(docs)).select(
         "doc_id", "lang", "source", F.sha2("text", 256).alias("digest"), found[0]["ids"].alias("ids"),
         F.try_element_at(found, F.lit(2))["ids"].alias("other_ids"))
-    return decode_ids(spark, coded).select(
+    return decode_ids(spark, stored(spark, coded)).select(
         "doc_id", "lang", "source", "ids", "other_ids", F.size("ids").alias("n_pieces"),
         F.col("digest").eqNullSafe(F.sha2("decoded", 256)).alias("round_trip"))
 
